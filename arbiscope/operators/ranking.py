@@ -1,0 +1,32 @@
+"""Ranking within a run without funnelling a whole run into one task.
+
+A plain ``row_number()`` over ``partitionBy(run_id)`` sorts every row of a run
+in one task. Instead rows are split into buckets that follow the leading sort
+key; each bucket is numbered on its own and shifted by the number of rows in
+the run's earlier buckets, taken from a small (run, bucket) count table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def rank_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],
+                bucket: Column, name: str = "position") -> DataFrame:
+    """Add a 1-based rank of each row within ``part_cols`` by ``order_cols``.
+
+    ``bucket`` must not decrease along the order (for example the negated
+    profit when profit sorts descending); ties of the order must be broken by
+    ``order_cols`` so that the rank is total.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    counts = tagged.groupBy(*part_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = Window.partitionBy(*part_cols, "_bucket").orderBy(*order_cols)
+    numbered = tagged.withColumn("_rn", F.row_number().over(within))
+    return (numbered.join(offsets, [*part_cols, "_bucket"], "inner")
+            .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
+            .drop("_bucket", "_rn", "_offset"))
