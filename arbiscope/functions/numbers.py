@@ -53,7 +53,7 @@ def parse_plain_decimal(text: Column, pattern: str = PLAIN_DECIMAL) -> Column:
 def parse_digits(text: Column) -> Column:
     """Stripped text as a long when it is only digits, else null."""
     s = strip(text)
-    return F.when(s.rlike(DIGITS), F.try_cast(s, "long"))
+    return F.when(s.rlike(DIGITS), s.try_cast("long"))
 
 
 def parse_json_number(value: Column) -> Column:
