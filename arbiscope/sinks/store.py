@@ -63,6 +63,7 @@ REPORT_FILE_SCHEMA = T.StructType([
 
 HISTORY_SCHEMA = T.StructType([
     *[f for f in REPORT_FILE_SCHEMA.fields if f.name != "run_id"],
+    T.StructField("position", T.LongType()),
     T.StructField("request_id", T.LongType()),
     T.StructField("kind", T.StringType()),
     T.StructField("run_id", T.StringType()),
@@ -90,6 +91,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str, options=None):
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**(options or {})).partitionBy(*partition_cols).format(fmt).save(path))
@@ -161,6 +170,8 @@ def append_report_history(rows: DataFrame, path: str, kind: str = "report") -> N
     out = rows.withColumn("kind", F.lit(kind))
     if "request_id" not in out.columns:
         out = out.withColumn("request_id", F.lit(None).cast("long"))
+    if "position" not in out.columns:
+        out = out.withColumn("position", F.lit(None).cast("long"))
     out = out.select(*cols)
     if kind == "report":
         _overwrite_partitions(out, path, ["kind", "run_id"], "parquet")
