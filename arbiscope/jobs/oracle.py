@@ -28,3 +28,60 @@ def available() -> list[str]:
     """Names of the queries that have a reference statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql")
                   if p.name not in _SHARED and p.stem != "arbitrage_report")
+
+
+# Runs whose every configured market has a complete manifest, and the newest of
+# them that has offers (greatest start time, then greatest run_id).
+COMPLETE_RUNS_SQL = """SELECT run_id FROM run_manifests
+WHERE status = 'complete' AND market IN (SELECT market FROM markets)
+GROUP BY run_id HAVING count(DISTINCT market) = (SELECT count(DISTINCT market) FROM markets)"""
+
+LATEST_COMPLETE_RUN_SQL = """SELECT run_id FROM (
+  SELECT run_id, max(run_started_at) AS st FROM run_manifests
+  WHERE status = 'complete' AND market IN (SELECT market FROM markets)
+    AND run_id IN (SELECT run_id FROM offers)
+  GROUP BY run_id HAVING count(DISTINCT market) = (SELECT count(DISTINCT market) FROM markets))
+ORDER BY st DESC, run_id DESC LIMIT 1"""
+
+_REPORT_COLUMNS = ('run_id, "Index", Name1, Price1, Quality1, Name2, Price2, Quality2, '
+                   'Profit_1_TO_2, FROM_TO, URL1, URL2')
+
+
+def derived_statements() -> dict[str, str]:
+    """Statements of queries defined in terms of the report or the listings."""
+    from arbiscope.jobs.report import arbitrage_report_sql
+
+    report = arbitrage_report_sql()
+    listing_cols = "run_id, market, idx, name, price, quality, url"
+    return {
+        "report_compat": arbitrage_report_sql(legacy_names=True),
+        "write_report": report,
+        "latest_report": arbitrage_report_sql(
+            offers=f"(SELECT * FROM offers WHERE run_id IN ({LATEST_COMPLETE_RUN_SQL}))"),
+        "refresh_on_snapshot": arbitrage_report_sql(
+            offers=f"(SELECT * FROM offers WHERE run_id IN ({COMPLETE_RUNS_SQL}))"),
+        "append_report_history": f"SELECT {_REPORT_COLUMNS}, 'report' AS kind FROM ({report})",
+        "deal_history": f"""SELECT FROM_TO, Name1, CAST(count(DISTINCT run_id) AS BIGINT) AS runs_listed,
+       min(run_id) AS first_run_id, max(run_id) AS last_run_id,
+       CAST(max(Profit_1_TO_2) AS BIGINT) AS best_profit,
+       CAST(arg_max(Profit_1_TO_2, run_id) AS BIGINT) AS last_profit,
+       arg_max(Price1, run_id) AS last_price1, arg_max(Price2, run_id) AS last_price2
+FROM ({report}) GROUP BY FROM_TO, Name1""",
+        "write_route_results": statement("best_deal_per_item"),
+        "write_listings": f"WITH {_shared()}\nSELECT {listing_cols} FROM _listings",
+        "scan_saved_outputs": f"WITH {_shared()}\nSELECT {listing_cols} FROM _listings WHERE market = 'exch_a'",
+    }
+
+
+def _shared() -> str:
+    return ",\n".join(_body(shared[:-4]) for shared in _SHARED)
+
+
+def all_statements() -> dict[str, str]:
+    """Every reference statement, keyed by query name."""
+    from arbiscope.jobs.report import arbitrage_report_sql
+
+    out = {name: statement(name) for name in available()}
+    out.update(derived_statements())
+    out["arbitrage_report"] = arbitrage_report_sql()
+    return out

@@ -80,12 +80,23 @@ _ORDER_SQL = {
 }
 
 
-def arbitrage_report_sql(**settings) -> str:
-    """The brute-force DuckDB statement of the report, for checking the Spark plan."""
+def arbitrage_report_sql(offers: str = "offers", legacy_names: bool = False, **settings) -> str:
+    """The brute-force DuckDB statement of the report, for checking the Spark plan.
+
+    ``offers`` may name a subquery that limits the offers (for example to one run).
+    """
     from pathlib import Path
 
     cfg = {**DEFAULTS, **settings}
     text = (Path(__file__).with_name("arbitrage_report.sql")).read_text()
+    text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    if legacy_names:
+        text = text.replace("regexp_replace(o.name, '^\\s+|\\s+$', '', 'g') AS name", "o.name AS name")
+        text = text.replace("CASE WHEN o.quality IS NULL OR o.quality = '' THEN '--' ELSE o.quality END",
+                            "coalesce(o.quality, '--')")
+        text = text.replace("WHERE name IS NOT NULL AND name <> ''",
+                            "WHERE name IS NOT NULL AND regexp_replace(name, '^\\s+|\\s+$', '', 'g') <> ''")
+    text = text.replace("FROM offers o JOIN", f"FROM {offers} o JOIN")
     return text.format(
         overall_rate=repr(float(cfg["overall_rate"])),
         min_price=repr(float(cfg["min_price"])), max_price=repr(float(cfg["max_price"])),

@@ -77,10 +77,11 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
-# Excel-dialect CSV: quotes doubled, fields quoted when needed, empty strings
-# written as "" so that they read back as '' rather than null.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "emptyValue": '""',
-               "nullValue": "", "mode": "PERMISSIVE", "multiLine": "true"}
+# Excel-dialect CSV: quotes doubled and fields quoted when they hold a comma,
+# quote or line break. Nulls are written as \N so that empty strings (written
+# as "") read back as '' and nulls as null.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "\\N",
+               "mode": "PERMISSIVE", "multiLine": "true"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
