@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense, as Python's str.strip sees it.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The white-space characters of Python's str.isspace: tab, line feed, vertical
+# tab, form feed, carriage return, the four information separators, space,
+# next line, no-break space, Ogham space, the en quad to hair space range,
+# line and paragraph separators, narrow no-break, medium mathematical and
+# ideographic spaces.
+WHITE_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u001c\u001d\u001e\u001f\u0020\u0085\u00a0"
+               "\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip(col: Column) -> Column:
     """Remove outer white space, including tabs, line breaks and Unicode spaces.
 
-    Spark's ``trim`` only removes the ASCII space, hence the regex.
+    Spark's ``trim`` only removes the ASCII space; ``btrim`` with the full set
+    does what Python's ``str.strip`` does, without a regex.
     """
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def name_strip_parens(col: Column) -> Column:

@@ -17,7 +17,7 @@ from arbiscope.operators.report import (
     tag_route as tag,
     union_routes as stack_routes,
 )
-from arbiscope.sources.listings import priced_listings
+from arbiscope.sources.listings import exchanger_markets, priced_listings
 from arbiscope.sources.tables import Tables
 
 
@@ -26,6 +26,12 @@ def _listings(spark: SparkSession, root: str) -> DataFrame:
     return priced_listings(t.offers, t.markets, overall_rate=0.0, min_price=1.0, max_price=1000.0)
 
 
+def _deals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    listings = priced_listings(t.offers, t.markets, dedupe=False)
+    return best_deals(listings, exchangers=exchanger_markets(t.markets))
+
+
 def join_on_name(spark: SparkSession, root: str) -> DataFrame:
     """All shop-exchanger offer pairs of the same name per run."""
     return P.join_on_name(_listings(spark, root))
@@ -58,22 +64,22 @@ def distinct_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def best_deal_per_item(spark: SparkSession, root: str) -> DataFrame:
     """Best same-quality deal per run, route and item within the profit bound."""
-    return best_deals(_listings(spark, root)).select(*DEAL_COLUMNS)
+    return _deals(spark, root).select(*DEAL_COLUMNS)
 
 
 def tag_route(spark: SparkSession, root: str) -> DataFrame:
     """Best deals labelled with their route name."""
-    return tag(best_deals(_listings(spark, root)))
+    return tag(_deals(spark, root))
 
 
 def union_routes(spark: SparkSession, root: str) -> DataFrame:
     """Best deals of all routes stacked in report columns."""
-    return stack_routes(best_deals(_listings(spark, root)))
+    return stack_routes(_deals(spark, root))
 
 
 def filter_profit_range(spark: SparkSession, root: str) -> DataFrame:
     """Best deals with 30 <= profit <= 150."""
-    return profit_range(stack_routes(best_deals(_listings(spark, root))), 30, 150)
+    return profit_range(stack_routes(_deals(spark, root)), 30, 150)
 
 
 def market_routes(spark: SparkSession, root: str) -> DataFrame:

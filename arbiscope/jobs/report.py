@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arbiscope.operators.report import build_report
-from arbiscope.sources.listings import priced_listings
+from arbiscope.sources.listings import exchanger_markets, priced_listings
 from arbiscope.sources.tables import Tables
 
 # Default settings of a run: no markup, band 1 to 1000, profit 30 to 150,
@@ -25,7 +25,7 @@ def report_from_offers(offers: DataFrame, markets: DataFrame, *, legacy_names: b
                                legacy_quality=legacy_names)
     return build_report(listings, min_profit=cfg["min_profit"], bound_profit=cfg["bound_profit"],
                         max_profit=cfg["max_profit"], compare_equal=cfg["compare_equal"],
-                        sort_flag=cfg["sort_flag"])
+                        sort_flag=cfg["sort_flag"], exchangers=exchanger_markets(markets))
 
 
 def arbitrage_report(spark: SparkSession, root: str, **settings) -> DataFrame:

@@ -9,9 +9,10 @@ ties to the lowest shop index, then the lowest exchanger index.
 A popular item can have millions of offers on each side, so the m x n pairs
 are never built. Instead:
 
-1. Offers sharing market, name, quality, price and URL collapse to their lowest
-   index (a hash aggregate with map-side combine, which also absorbs exact
-   copies and bounds a hot item by its number of distinct prices).
+1. Offers sharing market, name, quality and price collapse to their lowest
+   index, keeping that offer's URL (an aggregate with map-side combine, which
+   also absorbs exact copies and bounds a hot item by its number of distinct
+   prices).
 2. For a fixed price1, profit never decreases as price2 grows. So each shop
    offer's best partner in an exchanger is the highest price2 whose profit is
    still within the bound. A window over shop "probes" and exchanger prices,
@@ -19,10 +20,11 @@ are never built. Instead:
    ceiling ``price1 * (1 + (bound + 1) / 100)`` qualifies, and the few prices
    within a relative 1e-9 of the ceiling are checked exactly with the profit
    formula, so floating-point edge cases are decided as the formula decides.
-3. The shop offer with the highest such profit, lowest index first, wins. Its
-   exchanger partner is the lowest-index exchanger offer with exactly that
-   profit, found by joining the winners (at most one per route and item) back
-   to that item's exchanger offers.
+3. Inside the same partition, the shop offer with the highest such profit,
+   lowest index first, wins for each shop; every exchanger offer checks the
+   few winners of its partition and serves those it matches exactly in
+   profit, and the lowest-index one is kept. Only these winners are shuffled
+   again, to pick across qualities.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from pyspark.sql import functions as F
 
 DEAL_COLUMNS = ["run_id", "shop", "exchanger", "name", "idx1", "idx2", "price1", "quality1",
                 "price2", "quality2", "profit", "url1", "url2"]
+DEAL_SCHEMA = ("run_id string, shop string, exchanger string, name string, idx1 bigint, "
+               "idx2 bigint, price1 double, quality1 string, price2 double, quality2 string, "
+               "profit bigint, url1 string, url2 string")
 
 # Order key: natural log of the price scaled by 1e12, so that a range frame of
 # +-1000 covers a relative 1e-9 around the profit ceiling.
@@ -55,75 +60,100 @@ def check_profit_bounds(min_profit, max_profit):
 
 
 def reduce_offers(listings: DataFrame) -> DataFrame:
-    """One row per run, market, side, name, quality, price and URL, lowest idx kept."""
+    """One row per run, market, side, name, quality and price; lowest idx kept,
+    with the URL of that offer.
+
+    This bounds a popular item by its number of distinct prices, whatever its
+    number of offers, and absorbs exact copies.
+    """
     return (listings.where(F.col("price") > 0)
-            .groupBy("run_id", "market", "side", "name", "quality", "price", "url")
-            .agg(F.min("idx").alias("idx")))
+            .groupBy("run_id", "market", "side", "name", "quality", "price")
+            .agg(F.min("idx").alias("idx"), F.min_by("url", "idx").alias("url")))
 
 
 def best_deals(listings: DataFrame, *, min_profit: int = 30, bound_profit: int = 150,
-               compare_equal: bool = True) -> DataFrame:
+               compare_equal: bool = True, exchangers: list[str] | None = None) -> DataFrame:
     """Best deal per run, shop, exchanger and name.
 
     ``listings`` has run_id, market, side ('shop' or 'exchanger'), idx, name,
     price (double, already marked up and inside the band), quality and url.
-    Returns the columns of ``DEAL_COLUMNS``.
+    ``exchangers`` lists the exchanger markets (taken from the listings when
+    not given). Returns the columns of ``DEAL_COLUMNS``.
+
+    After the reduction the plan shuffles once, on (run, name[, quality],
+    exchanger); every later window works inside that partitioning, and only
+    the per-item winners are shuffled again to pick across qualities.
     """
     if min_profit < 0 or bound_profit < 0:
         raise ValueError("profit bounds must not be negative")
     reduced = reduce_offers(listings)
+    if exchangers is None:
+        exchangers = sorted(r["market"] for r in reduced.where(F.col("side") == "exchanger")
+                            .select("market").distinct().collect())
     group = ["run_id", "name"] + (["quality"] if compare_equal else [])
+    if not exchangers:
+        return reduced.sparkSession.createDataFrame([], DEAL_SCHEMA)
 
-    sell = (reduced.where(F.col("side") == "exchanger")
-            .select(*group, F.col("market").alias("exchanger"), F.col("price").alias("price2"),
-                    F.col("idx").alias("idx2"), F.col("quality").alias("quality2"),
-                    F.col("url").alias("url2")))
-    buy = (reduced.where(F.col("side") == "shop")
-           .select(*group, F.col("market").alias("shop"), F.col("price").alias("price1"),
-                   F.col("idx").alias("idx1"), F.col("quality").alias("quality1"),
-                   F.col("url").alias("url1")))
-
-    # A shop offer probes every exchanger that lists the same item (and quality).
-    partners = sell.select(*group, "exchanger").distinct()
+    # A shop offer becomes one probe per exchanger; an exchanger offer one point.
+    is_shop = F.col("side") == "shop"
+    fan_out = F.when(is_shop, F.array(*[F.lit(e) for e in exchangers])).otherwise(
+        F.array(F.col("market")))
     ceiling = F.lit(1.0 + (bound_profit + 1) / 100.0)
-    probes = (buy.join(partners, group, "inner")
-              .select(*group, "exchanger", "shop", "price1", "idx1", "quality1", "url1",
-                      F.lit(None).cast("double").alias("price2"),
-                      (F.log(F.col("price1") * ceiling) * F.lit(_KEY_SCALE)).alias("_key")))
-    points = sell.select(*group, "exchanger",
-                         F.lit(None).cast("string").alias("shop"),
-                         F.lit(None).cast("double").alias("price1"),
-                         F.lit(None).cast("long").alias("idx1"),
-                         F.lit(None).cast("string").alias("quality1"),
-                         F.lit(None).cast("string").alias("url1"),
-                         "price2", (F.log(F.col("price2")) * F.lit(_KEY_SCALE)).alias("_key"))
-    stacked = probes.unionByName(points)
-    w = Window.partitionBy(*group, "exchanger").orderBy("_key")
+    key = F.log(F.when(is_shop, F.col("price") * ceiling).otherwise(F.col("price"))) * F.lit(_KEY_SCALE)
+    shop_only = lambda c: F.when(is_shop, F.col(c))
+    sell_only = lambda c: F.when(~is_shop, F.col(c))
+    stacked = (reduced.where(F.col("side").isin("shop", "exchanger"))
+               .select(*group, F.explode(fan_out).alias("exchanger"),
+                       shop_only("market").alias("shop"), shop_only("price").alias("price1"),
+                       shop_only("idx").alias("idx1"), shop_only("quality").alias("quality1"),
+                       shop_only("url").alias("url1"),
+                       sell_only("price").alias("price2"), sell_only("idx").alias("idx2"),
+                       sell_only("quality").alias("quality2"), sell_only("url").alias("url2"),
+                       key.alias("_key")))
+
+    part = [*group, "exchanger"]
+    w = Window.partitionBy(*part).orderBy("_key")
     below = F.max("price2").over(w.rangeBetween(Window.unboundedPreceding, -_ZONE))
     near = F.collect_list("price2").over(w.rangeBetween(-_ZONE, _ZONE))
-    asof = (stacked.withColumn("_below", below).withColumn("_near", near)
-            .where(F.col("shop").isNotNull()))
     p1 = F.col("price1")
-    admissible = F.filter("_near", lambda p2: profit_expr(p1, p2) <= F.lit(bound_profit))
+    admissible = F.filter("_near", lambda x: profit_expr(p1, x) <= F.lit(bound_profit))
     best_price2 = F.coalesce(F.array_max(admissible), F.col("_below"))
-    per_probe = (asof.withColumn("_p2", best_price2)
-                 .withColumn("profit", profit_expr(p1, F.col("_p2")))
-                 .where((F.col("_p2") > p1) & (F.col("profit") > F.lit(min_profit))))
-
+    profit = profit_expr(p1, F.col("_p2"))
+    valid = (F.col("shop").isNotNull() & (F.col("_p2") > p1) & (F.col("_profit") > F.lit(min_profit)))
+    asof = (stacked.withColumn("_below", below).withColumn("_near", near)
+            .withColumn("_p2", F.when(F.col("shop").isNotNull(), best_price2))
+            .drop("_below", "_near", "_key")
+            .withColumn("_profit", profit)
+            .withColumn("_valid", F.coalesce(valid, F.lit(False)))
+            .drop("_p2"))
+
+    # Best probe per shop inside the partition: highest profit, then lowest idx1.
+    per_shop = Window.partitionBy(*part, "shop").orderBy(
+        F.col("_valid").desc(), F.col("_profit").desc(), F.col("idx1").asc())
+    ranked = asof.withColumn("_rank", F.row_number().over(per_shop))
+    is_best = F.col("_valid") & (F.col("_rank") == 1)
+    best_struct = F.struct(F.col("shop").alias("shop"), F.col("price1").alias("price1"),
+                           F.col("_profit").alias("profit"), F.col("idx1").alias("idx1"),
+                           F.col("quality1").alias("quality1"), F.col("url1").alias("url1"))
+    everyone = Window.partitionBy(*part)
+    with_bests = ranked.withColumn(
+        "_bests", F.collect_list(F.when(is_best, best_struct)).over(everyone))
+
+    # Each exchanger offer serves the best probes it matches exactly in profit.
+    served = (with_bests.where(F.col("shop").isNull())
+              .select(*part, "price2", "idx2", "quality2", "url2",
+                      F.explode(F.filter("_bests", lambda b: profit_expr(b["price1"], F.col("price2"))
+                                         == b["profit"])).alias("_b")))
+    lowest = Window.partitionBy(*part, F.col("_b.shop")).orderBy(F.col("idx2").asc())
+    per_group = (served.withColumn("_rn", F.row_number().over(lowest)).where(F.col("_rn") == 1)
+                 .select("run_id", "name", "exchanger", F.col("_b.shop").alias("shop"),
+                         F.col("_b.idx1").alias("idx1"), "idx2", F.col("_b.price1").alias("price1"),
+                         F.col("_b.quality1").alias("quality1"), "price2", "quality2",
+                         F.col("_b.profit").alias("profit"), F.col("_b.url1").alias("url1"), "url2"))
+    if not compare_equal:
+        return per_group.select(*DEAL_COLUMNS)
+    # Quality is not part of the pick: take the best of the per-quality winners.
     pick = Window.partitionBy("run_id", "shop", "exchanger", "name").orderBy(
-        F.col("profit").desc(), F.col("idx1").asc())
-    winners = (per_probe.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1)
-               .select("run_id", "name", "shop", "exchanger", "idx1", "price1", "quality1",
-                       "url1", "profit"))
-
-    # Lowest-index exchanger offer giving the winner exactly its profit.
-    join_keys = ["run_id", "name", "exchanger"]
-    matched = winners
-    if compare_equal:
-        matched = winners.withColumn("quality", F.col("quality1"))
-        join_keys = ["run_id", "name", "quality", "exchanger"]
-    cand = (matched.join(sell, join_keys, "inner")
-            .where(profit_expr(F.col("price1"), F.col("price2")) == F.col("profit")))
-    second = Window.partitionBy(*join_keys, "shop").orderBy(F.col("idx2").asc())
-    return (cand.withColumn("_rn", F.row_number().over(second)).where(F.col("_rn") == 1)
+        F.col("profit").desc(), F.col("idx1").asc(), F.col("idx2").asc())
+    return (per_group.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1)
             .select(*DEAL_COLUMNS))

@@ -7,11 +7,10 @@ orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbiscope.operators.best_deal import best_deals, check_profit_bounds
-from arbiscope.operators.ranking import rank_within
 
 REPORT_COLUMNS = ["run_id", "Index", "Name1", "Price1", "Quality1", "Name2", "Price2", "Quality2",
                   "Profit_1_TO_2", "FROM_TO", "URL1", "URL2"]
@@ -81,28 +80,25 @@ def sort_columns(sort_flag: str = "profit_priceASC"):
     return [F.col("Profit_1_TO_2").desc(), F.col("Price2").desc(), *ties]
 
 
-def sort_bucket(sort_flag: str = "profit_priceASC"):
-    """A bucket that follows the leading key of the order, for ``rank_within``."""
-    if sort_flag == "priceASC":
-        return F.floor(F.col("Price2")).cast("long")
-    if sort_flag == "priceDESC":
-        return F.floor(-F.col("Price2")).cast("long")
-    return (-F.col("Profit_1_TO_2")).cast("long")
-
-
 def rank_report(report: DataFrame, sort_flag: str = "profit_priceASC") -> DataFrame:
-    """Add ``position``: the 1-based rank within the run for the sort flag."""
-    return rank_within(report, ["run_id"], sort_columns(sort_flag), sort_bucket(sort_flag))
+    """Add ``position``: the 1-based rank within the run for the sort flag.
+
+    A run's report holds at most one row per route and item, so it grows with
+    the item catalogue, not with the number of offers; ranking it in one
+    window partition per run keeps the whole report plan to a single pass.
+    """
+    w = Window.partitionBy("run_id").orderBy(*sort_columns(sort_flag))
+    return report.withColumn("position", F.row_number().over(w).cast("long"))
 
 
 def build_report(listings: DataFrame, *, min_profit: int = 30, bound_profit: int = 150,
                  max_profit: int = 150, compare_equal: bool = True,
-                 sort_flag: str = "profit_priceASC") -> DataFrame:
+                 sort_flag: str = "profit_priceASC", exchangers: list[str] | None = None) -> DataFrame:
     """Listings (already priced and inside the band) to the ranked report."""
     lo, hi = check_profit_bounds(min_profit, max_profit)
     if bound_profit is None or bound_profit < 0:
         raise ValueError("bound_profit must not be negative")
     deals = best_deals(listings, min_profit=lo, bound_profit=int(bound_profit),
-                       compare_equal=compare_equal)
+                       compare_equal=compare_equal, exchangers=exchangers)
     report = filter_profit_range(union_routes(deals), lo, hi)
     return rank_report(report, sort_flag).select(*REPORT_COLUMNS, "position")

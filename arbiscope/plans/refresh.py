@@ -16,7 +16,7 @@ from arbiscope.operators.best_deal import best_deals
 from arbiscope.operators.report import REPORT_COLUMNS, filter_profit_range, rank_report, union_routes
 from arbiscope.plans.normalize import feed_page_errors, normalized_listings
 from arbiscope.sinks import store
-from arbiscope.sources.listings import in_band
+from arbiscope.sources.listings import exchanger_markets, in_band
 from arbiscope.sources.tables import Tables
 
 
@@ -30,7 +30,7 @@ def report_from_listings(listings: DataFrame, markets: DataFrame, *, min_price=1
     priced = (listings.join(markets.select("market", "side"), "market", "inner")
               .where(in_band(F.col("price"), min_price, max_price)))
     deals = best_deals(priced, min_profit=min_profit, bound_profit=bound_profit,
-                       compare_equal=compare_equal)
+                       compare_equal=compare_equal, exchangers=exchanger_markets(markets))
     report = rank_report(filter_profit_range(union_routes(deals), min_profit, max_profit), sort_flag)
     return deals, report.select(*REPORT_COLUMNS, "position")
 

@@ -18,6 +18,9 @@ from arbiscope.functions import (
 )
 from arbiscope.functions.numbers import PLAIN_DECIMAL_MINUS
 
+# A plain decimal with at most four decimals.
+FOUR_DECIMALS = r"^[+-]?[0-9]+(\.[0-9]{1,4})?$"
+
 LISTING_COLUMNS = ["run_id", "market", "idx", "name", "price", "quality", "url"]
 EXTRA_COLUMNS = ["offers", "popularity", "rarity", "name_origin", "wear", "discount"]
 
@@ -30,6 +33,12 @@ def project_listing(offers: DataFrame) -> DataFrame:
     return offers.select(*LISTING_COLUMNS).dropDuplicates(["run_id", "market", "idx"])
 
 
+def exchanger_markets(markets: DataFrame) -> list[str]:
+    """Names of the exchanger markets (a small dimension, read once)."""
+    rows = markets.where(F.col("side") == "exchanger").select("market").distinct().collect()
+    return sorted(r["market"] for r in rows)
+
+
 def known_markets(offers: DataFrame, markets: DataFrame) -> DataFrame:
     """Offers of markets listed in ``markets``, with the market's side attached."""
     return offers.join(markets.select("market", "side"), "market", "inner")
@@ -37,7 +46,7 @@ def known_markets(offers: DataFrame, markets: DataFrame) -> DataFrame:
 
 def clean_listings(offers: DataFrame, markets: DataFrame, *, dedupe: bool = True,
                    strip_names: bool = True, legacy_quality: bool = False,
-                   keep_extras: bool = True) -> DataFrame:
+                   keep_extras: bool = True, keep_price_text: bool = False) -> DataFrame:
     """Validated listings: usable name and price, defaulted quality and URL.
 
     Drops offers of unknown markets, names that are null or empty once stripped,
@@ -58,6 +67,8 @@ def clean_listings(offers: DataFrame, markets: DataFrame, *, dedupe: bool = True
     ]
     if keep_extras:
         cols += EXTRA_COLUMNS
+    if keep_price_text:
+        cols.append(strip(F.col("price")).alias("_price_text"))
     rows = rows.select(*cols).where(
         F.col("price").isNotNull() & F.col("name").isNotNull() & (strip(F.col("name")) != ""))
     if dedupe:
@@ -95,8 +106,13 @@ def priced_listings(offers: DataFrame, markets: DataFrame, *, overall_rate: floa
     Columns: run_id, market, side, idx, name, price, quality, url.
     """
     rows = clean_listings(offers, markets, dedupe=dedupe, strip_names=strip_names,
-                          legacy_quality=legacy_quality, keep_extras=False)
-    rows = rows.withColumn("price", price_markup(F.col("price"), overall_rate))
+                          legacy_quality=legacy_quality, keep_extras=False,
+                          keep_price_text=True)
+    marked = price_markup(F.col("price"), overall_rate)
+    if float(overall_rate) == 0.0:
+        # round4(p + p * 0) is p itself when the text has at most 4 decimals.
+        marked = F.when(F.col("_price_text").rlike(FOUR_DECIMALS), F.col("price")).otherwise(marked)
+    rows = rows.withColumn("price", marked).drop("_price_text")
     return rows.where(in_band(F.col("price"), min_price, max_price))
 
 
