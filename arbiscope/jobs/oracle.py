@@ -83,5 +83,15 @@ def all_statements() -> dict[str, str]:
 
     out = {name: statement(name) for name in available()}
     out.update(derived_statements())
-    out["arbitrage_report"] = arbitrage_report_sql()
+    out.update({
+        "arbitrage_report": arbitrage_report_sql(),
+        "report_any_quality": arbitrage_report_sql(compare_equal=False),
+        "report_custom": arbitrage_report_sql(
+            overall_rate=0.05, min_price=5.0, max_price=500.0, min_profit=40, bound_profit=120,
+            max_profit=100, sort_flag="priceDESC"),
+        "sort_price_asc": arbitrage_report_sql(sort_flag="priceASC"),
+        "sort_price_desc": arbitrage_report_sql(sort_flag="priceDESC"),
+        "sort_profit_price_asc": arbitrage_report_sql(sort_flag="profit_priceASC"),
+        "sort_profit_price_desc": arbitrage_report_sql(sort_flag="profit_priceDESC"),
+    })
     return out
