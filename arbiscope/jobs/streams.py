@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arbiscope.jobs.report import report_from_offers
-from arbiscope.jobs.search import present_complete_runs
+from arbiscope.jobs.search import listing_names, present_complete_runs
 from arbiscope.session import fresh_dir
 from arbiscope.sinks.store import is_dir
 from arbiscope.operators.report import REPORT_COLUMNS
@@ -51,4 +51,5 @@ def stream_item_search_requests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = fresh_dir(spark, "getitem_stream")
     return item_stream(spark, stream_source(spark, root, "bot_messages"), present_complete_runs(t),
-                       report_from_offers(t.offers, t.markets), out)
+                       report_from_offers(t.offers, t.markets), listing_names(t.offers, t.markets),
+                       out)

@@ -90,18 +90,19 @@ def stream_rate_requests(spark: SparkSession, messages_source: str, fx_payloads:
 
 
 def stream_item_search_requests(spark: SparkSession, messages_source: str, runs: DataFrame,
-                                report: DataFrame, out_dir: str) -> DataFrame:
+                                report: DataFrame, names: DataFrame, out_dir: str) -> DataFrame:
     """Answer '/getitem' requests as they arrive; return all hits.
 
-    ``runs`` lists complete runs with the time each became complete and
-    ``report`` is the ranked report of all runs (both read whole).
+    ``runs`` lists complete runs with the time each became complete,
+    ``report`` is the ranked report of all runs and ``names`` the candidate
+    item names (all read whole).
     """
     answers_path = f"{out_dir}/answers"
     messages = stream_table(spark, messages_source, BOT_MESSAGES)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = S.item_requests(batch)
-        hits = S.answer_item_requests(requests, runs, report)
+        hits = S.answer_item_requests(requests, runs, report, names)
         _save_batch(hits, answers_path, batch_id)
         saved = _read_answers(spark, answers_path, ITEM_ANSWERS, batch_id)
         store.append_report_history(saved.withColumn("request_id", F.col("update_id")),

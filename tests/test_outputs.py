@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arbiscope.jobs import deals, feeds, outputs, search
 from arbiscope.jobs.report import arbitrage_report, report_from_offers
-from arbiscope.jobs.search import present_complete_runs
+from arbiscope.jobs.search import listing_names, present_complete_runs
 from arbiscope.operators.report import REPORT_COLUMNS
 from arbiscope.plans.normalize import LISTING_COLUMNS
 from arbiscope.sinks import store
@@ -121,7 +121,8 @@ def test_item_stream_equals_batch(spark, small_root):
     runs = present_complete_runs(t)
     for land in land_in_chunks(t.bot_messages, landing, 2, "sent_at"):
         land()
-        got = chat.stream_item_search_requests(spark, landing, runs, report, out)
+        got = chat.stream_item_search_requests(spark, landing, runs, report,
+                                               listing_names(t.offers, t.markets), out)
     assert rows(got) == rows(search.item_search_requests(spark, small_root))
 
 
