@@ -144,3 +144,46 @@ def validate_offers(offers: DataFrame, markets: DataFrame) -> DataFrame:
     row_reasons = F.filter("_reasons", lambda r: r != "duplicate_row")
     clean = flagged.where(F.size(row_reasons) == 0).select(*all_cols)
     return counts, failing.drop("_copies"), clean
+
+
+# Header names of the normalized market CSV layouts and the listing column
+# each one fills.
+CSV_HEADER_COLUMNS = {
+    "index": "idx",
+    "c_market_name_en": "name",
+    "c_price": "price",
+    "c_quality": "quality",
+    "URL": "url",
+    "c_offers": "offers",
+    "c_popularity": "popularity",
+    "c_rarity": "rarity",
+    "c_market_name_origin": "name_origin",
+    "c_float": "wear",
+    "discount": "discount",
+}
+
+
+def read_listing_csv(spark, path: str, market: str, run_id: str) -> DataFrame:
+    """Read one market's normalized listing CSV files into the ``offers`` layout.
+
+    Columns bind by header name, so the dump, JSON and HTML layouts all load;
+    extra columns and trailing empty fields are ignored. A feed without a URL
+    column gets '--'; a blank URL cell stays blank. Prices stay text, as landed.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+           .option("inferSchema", False).csv(path))
+    present = set(raw.columns)
+    out = [F.lit(run_id).alias("run_id"), F.lit(market).alias("market")]
+    for header, column in CSV_HEADER_COLUMNS.items():
+        if header in present:
+            value = F.col(f"`{header}`")
+            if column == "url":
+                value = F.coalesce(value, F.lit(""))
+        elif column == "url":
+            value = F.lit("--")
+        else:
+            value = F.lit(None).cast("string")
+        if column in ("idx", "offers", "popularity"):
+            value = strip(value).try_cast("long")
+        out.append(value.alias(column))
+    return raw.select(*out)

@@ -207,3 +207,28 @@ def test_normalize_feeds_is_the_union_of_the_readers(spark, small_root):
         union = union.unionByName(p.select(*keys))
     assert sorted(map(tuple, got.select(*keys).collect())) == sorted(map(tuple, union.collect()))
     assert got.where(F.col("price").isNull() | (F.col("name") == "") | (F.col("quality") == "")).count() == 0
+
+
+def test_listing_csv_layouts_bind_by_header(spark, tmp_path):
+    from arbiscope.sources.listings import read_listing_csv
+    # Made-up listing files in the three layouts, the HTML one with trailing commas.
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "a.csv").write_text(
+        "index,c_market_name_en,c_price,c_offers,c_popularity,c_rarity,c_quality\n"
+        "0,Alpha,110.0,12,340,Rare,FT\n1,\"Beta, the second\",25.5,3,8,Common,\n", encoding="utf-8")
+    (tmp_path / "json").mkdir()
+    (tmp_path / "json" / "a.csv").write_text(
+        "index,c_market_name_en,c_price,c_quality\n0,Alpha,160.0,FT\n", encoding="utf-8")
+    (tmp_path / "html").mkdir()
+    (tmp_path / "html" / "a.csv").write_text(
+        "index,URL,c_market_name_en,c_market_name_origin,c_price,c_quality,c_float,discount\n"
+        "0,https://s/?i=1,Alpha,Rare Rifle,94.5,FT,21.5%,25% OFF,\n1,,Gamma,,10,MW,,,\n",
+        encoding="utf-8")
+    dump = read_listing_csv(spark, str(tmp_path / "dump"), "shop_a", "r1").orderBy("idx").collect()
+    assert [(r["idx"], r["name"], r["price"], r["quality"], r["url"], r["offers"]) for r in dump] == [
+        (0, "Alpha", "110.0", "FT", "--", 12), (1, "Beta, the second", "25.5", None, "--", 3)]
+    js = read_listing_csv(spark, str(tmp_path / "json"), "exch_a", "r1").first()
+    assert (js["name"], js["price"], js["url"], js["rarity"]) == ("Alpha", "160.0", "--", None)
+    html = read_listing_csv(spark, str(tmp_path / "html"), "shop_b", "r1").orderBy("idx").collect()
+    assert [(r["url"], r["name_origin"], r["wear"], r["discount"]) for r in html] == [
+        ("https://s/?i=1", "Rare Rifle", "21.5%", "25% OFF"), ("", None, None, None)]
