@@ -22,17 +22,20 @@ def run_rates(fx_payloads, dump_rows, feed_payloads, shop_pages) -> DataFrame:
 
 
 def normalized_listings(markets: DataFrame, dump_rows: DataFrame, feed_payloads: DataFrame,
-                        shop_pages: DataFrame, fx_payloads: DataFrame) -> DataFrame:
+                        shop_pages: DataFrame, fx_payloads: DataFrame,
+                        compat: bool = False) -> DataFrame:
     """Listings of all feeds, one row per run, market and idx, priced in rubles.
 
     ``fx_missing`` is true for USD listings of runs without a usable rate
-    (converted at 1); the ruble dump is never converted.
+    (converted at 1); the ruble dump is never converted. ``compat`` restores
+    the historical fee flooring, unstripped names and blank dump quality.
     """
     rates = run_rates(fx_payloads, dump_rows, feed_payloads, shop_pages)
-    dump = (D.scan_delimited_dump(dump_rows, markets)
+    dump = (D.scan_delimited_dump(dump_rows, markets, compat=compat)
             .withColumn("fx_missing", F.lit(False)).select(*LISTING_COLUMNS))
     pages = J.counted_pages(feed_payloads, markets)
-    json_rows = J.feed_listings(J.element_fields(J.number_elements(pages)), rates).select(*LISTING_COLUMNS)
+    json_rows = J.feed_listings(J.element_fields(J.number_elements(pages)), rates,
+                                compat=compat).select(*LISTING_COLUMNS)
     html_rows = H.html_listings(H.cards(shop_pages, markets), rates).select(*LISTING_COLUMNS)
     return dump.unionByName(json_rows).unionByName(html_rows)
 

@@ -41,22 +41,32 @@ def minor_price(text) -> F.Column:
     return F.when(s.rlike(DIGITS), s.cast("double"))
 
 
-def scan_delimited_dump(dump_rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """Dump lines to ruble listings with cleaned names and quality codes."""
+def scan_delimited_dump(dump_rows: DataFrame, markets: DataFrame, compat: bool = False) -> DataFrame:
+    """Dump lines to ruble listings with cleaned names and quality codes.
+
+    With ``compat`` the historical behaviour returns: the fee fraction is
+    floored (so fees under 100% vanish), the space left after removing the
+    exterior stays on the name, and a missing quality is '' rather than '--'.
+    """
     out = None
     for market, fee_pct in dump_markets(markets):
-        fee = fee_fraction(F.lit(fee_pct))
-        name = strip(name_strip_parens(F.col("c_market_name_en")))
+        fee = (legacy_fee_fraction(F.lit(fee_pct), F.lit(DUMP_FEED)) if compat
+               else fee_fraction(F.lit(fee_pct)))
+        name = name_strip_parens(F.col("c_market_name_en"))
+        if not compat:
+            name = strip(name)
         code = quality_from_russian(F.col("c_quality"))
         digits = lambda c: F.when(strip(c).rlike(DIGITS), strip(c).try_cast("long"))
         rows = (distinct_lines(dump_rows)
                 .withColumn("_minor", minor_price(F.col("c_price")))
                 .withColumn("_name", name)
-                .where(F.col("_name").isNotNull() & (F.col("_name") != "") & F.col("_minor").isNotNull())
+                .where(F.col("_name").isNotNull() & (strip(F.col("_name")) != "")
+                       & F.col("_minor").isNotNull())
                 .select("run_id", F.lit(market).alias("market"), F.col("line_no").alias("idx"),
                         F.col("_name").alias("name"),
                         price_from_minor_units(F.col("_minor"), fee).alias("price"),
-                        F.when(code == "", F.lit("--")).otherwise(code).alias("quality"),
+                        (code if compat else F.when(code == "", F.lit("--")).otherwise(code))
+                        .alias("quality"),
                         F.lit("--").alias("url"),
                         digits(F.col("c_offers")).alias("offers"),
                         digits(F.col("c_popularity")).alias("popularity"),

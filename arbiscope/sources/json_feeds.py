@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from arbiscope.functions import (
     fee_fraction,
+    legacy_fee_fraction,
     name_cut_at_paren,
     parse_plain_decimal,
     price_with_fee_and_fx,
@@ -94,26 +95,33 @@ def element_fields(elements: DataFrame) -> DataFrame:
     )
 
 
-def feed_listings(fields: DataFrame, rates: DataFrame) -> DataFrame:
+def feed_listings(fields: DataFrame, rates: DataFrame, compat: bool = False) -> DataFrame:
     """Elements to ruble listings, dropping those without a name or a valid price.
 
     Inventory names are cut before the first '(' and stripped; envelope names
-    are only stripped. ``rates`` has run_id, rate, fx_missing.
+    are only stripped. ``rates`` has run_id, rate, fx_missing. With
+    ``compat`` names keep their outer spaces and the fee fraction is floored,
+    as the historical feeds computed them.
     """
-    name = F.when(F.col("feed") == INVENTORY, strip(name_cut_at_paren(F.col("name_raw")))
-                  ).otherwise(strip(F.col("name_raw")))
+    cut = name_cut_at_paren(F.col("name_raw"))
+    if compat:
+        name = F.when(F.col("feed") == INVENTORY, cut).otherwise(F.col("name_raw"))
+    else:
+        name = F.when(F.col("feed") == INVENTORY, strip(cut)).otherwise(strip(F.col("name_raw")))
     quality = F.when(F.col("quality_raw").isNull() | (F.col("quality_raw") == ""),
                      F.lit("--")).otherwise(F.col("quality_raw"))
     usd = parse_plain_decimal(F.col("price_raw"))
     rows = (fields.withColumn("name", name).withColumn("usd", usd)
-            .where(F.col("name").isNotNull() & (F.col("name") != "") & F.col("usd").isNotNull())
+            .where(F.col("name").isNotNull() & (strip(F.col("name")) != "") & F.col("usd").isNotNull())
             .join(rates, "run_id", "left"))
     rate = F.when(F.col("currency") == "RUB", F.lit(1.0)).otherwise(F.coalesce(F.col("rate"), F.lit(1.0)))
     missing = F.when(F.col("currency") == "RUB", F.lit(False)).otherwise(
         F.coalesce(F.col("fx_missing"), F.lit(True)))
+    fee = (legacy_fee_fraction(F.col("fee_pct"), F.col("feed")) if compat
+           else fee_fraction(F.col("fee_pct")))
     return rows.select(
         "run_id", "market", "idx", "name",
-        price_with_fee_and_fx(F.col("usd"), fee_fraction(F.col("fee_pct")), rate).alias("price"),
+        price_with_fee_and_fx(F.col("usd"), fee, rate).alias("price"),
         quality.alias("quality"), F.lit("--").alias("url"), missing.alias("fx_missing"),
         "usd", "page_no", "pos",
     )

@@ -232,3 +232,24 @@ def test_listing_csv_layouts_bind_by_header(spark, tmp_path):
     html = read_listing_csv(spark, str(tmp_path / "html"), "shop_b", "r1").orderBy("idx").collect()
     assert [(r["url"], r["name_origin"], r["wear"], r["discount"]) for r in html] == [
         ("https://s/?i=1", "Rare Rifle", "21.5%", "25% OFF"), ("", None, None, None)]
+
+
+def test_compat_normalization_restores_legacy_values(spark):
+    from arbiscope.plans.normalize import normalized_listings
+    from arbiscope.sources.tables import DUMP_ROWS, FX_PAYLOADS
+    markets = spark.createDataFrame(
+        [("shop_a", "shop", "dump", None, "RUB", 10, None),
+         ("exch_b", "exchanger", "json_inventory", "m", "USD", 3, None)], MARKETS)
+    dump = spark.createDataFrame(
+        [("r1", 0, "Alpha (Field-Tested)", "10000", "1", "2", "Rare", None, "x")], DUMP_ROWS)
+    payloads = spark.createDataFrame([("r1", "exch_b", 0, None, '[{"m": "Alpha (FT)", "e": "FT", "p": 2.5}]')],
+                                     FEED_PAYLOADS).withColumn("fetched_at", F.current_timestamp())
+    fx = spark.createDataFrame([("r1", None, '{"list_currency": {"RUB": {"value": 60}}}')],
+                               FX_PAYLOADS).withColumn("fetched_at", F.current_timestamp())
+    pages = spark.createDataFrame([], SHOP_PAGES)
+    plain = {r["market"]: r for r in normalized_listings(markets, dump, payloads, pages, fx).collect()}
+    legacy = {r["market"]: r for r in normalized_listings(markets, dump, payloads, pages, fx, compat=True).collect()}
+    assert (plain["shop_a"]["name"], plain["shop_a"]["price"], plain["shop_a"]["quality"]) == ("Alpha", 110.0, "--")
+    assert (legacy["shop_a"]["name"], legacy["shop_a"]["price"], legacy["shop_a"]["quality"]) == ("Alpha ", 100.0, "")
+    assert (plain["exch_b"]["name"], plain["exch_b"]["price"]) == ("Alpha", 154.5)
+    assert (legacy["exch_b"]["name"], legacy["exch_b"]["price"]) == ("Alpha ", 150.0)
