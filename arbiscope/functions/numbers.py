@@ -56,11 +56,6 @@ def parse_digits(text: Column) -> Column:
     return F.when(s.rlike(DIGITS), s.try_cast("long"))
 
 
-def parse_json_number(value: Column) -> Column:
-    """A JSON value read as a string: a number, or numeric text, as a double."""
-    return parse_plain_decimal(value)
-
-
 def parse_money(text: Column) -> Column:
     """Dollar text such as '$1,234.50' as 1234.5; null when not a plain number."""
     return parse_plain_decimal(F.translate(text, "$,", ""))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arbiscope.jobs.report import arbitrage_report, report_from_offers
 from arbiscope.operators import pairs as P
@@ -109,10 +108,3 @@ def latest_report(spark: SparkSession, root: str) -> DataFrame:
     latest = RU.latest_complete_run(t.run_manifests, t.offers, t.markets).select("run_id")
     offers = t.offers.join(latest, "run_id", "left_semi")
     return report_from_offers(offers, t.markets).select(*REPORT_COLUMNS, "position")
-
-
-def report_of_run(report: DataFrame, run: DataFrame) -> DataFrame:
-    """Rows of one run's report; ``run`` holds at most one run_id."""
-    return report.join(run.select("run_id"), "run_id", "left_semi")
-
-

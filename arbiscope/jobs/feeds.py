@@ -21,6 +21,9 @@ from arbiscope.functions import (
     strip_wear_label as wear_value,
 )
 from arbiscope.operators import rates as RT
+from arbiscope.session import fresh_dir
+from arbiscope.sinks import store
+from arbiscope.streaming.chat import RATE_ANSWERS
 from arbiscope.sources import dump as D
 from arbiscope.sources import fx as FX
 from arbiscope.sources import html_feed as H
@@ -58,9 +61,18 @@ def lookup_rates(spark: SparkSession, root: str, codes=RT.DEFAULT_CODES) -> Data
 
 
 def rate_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Every '/rate' chat request answered from the snapshot current at its time."""
+    """Every '/rate' chat request answered from the snapshot current at its time;
+    each answered request gets a run-log row."""
     t = Tables(spark, root)
-    return RT.rate_requests(t.bot_messages, t.fx_payloads)
+    out = fresh_dir(spark, "rates")
+    requests = RT.rate_requests_of(t.bot_messages)
+    RT.answer_rate_requests(requests, t.fx_payloads).write.mode("overwrite").parquet(f"{out}/answers")
+    store.append_run_log(requests.select(
+        F.concat(F.lit("rate:"), F.col("update_id").cast("string")).alias("log_key"),
+        F.lit(None).cast("string").alias("run_id"), F.col("sent_at").alias("run_ts"),
+        F.lit(None).cast("long").alias("elapsed_s"),
+        F.concat(F.lit("/rate "), F.col("code")).alias("message")), f"{out}/run_log")
+    return spark.read.schema(RATE_ANSWERS).parquet(f"{out}/answers")
 
 
 # Dump feed -----------------------------------------------------------------

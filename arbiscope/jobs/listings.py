@@ -13,6 +13,7 @@ from arbiscope.functions import (
     parse_plain_decimal,
     price_markup as markup,
 )
+from arbiscope.session import fresh_dir
 from arbiscope.sources import listings as L
 from arbiscope.sources.tables import Tables
 
@@ -49,8 +50,12 @@ def parse_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_listings_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Validated listings of all known markets."""
+    """Validated listings of all known markets; dropped rows go to quarantine
+    with their reasons."""
     t = Tables(spark, root)
+    _, failing, _ = L.validate_offers(t.offers, t.markets)
+    dropped = failing.where(F.col("reason") != "duplicate_row")
+    dropped.write.mode("overwrite").parquet(fresh_dir(spark, "listing_quarantine"))
     return L.scan_listings(t.offers, t.markets)
 
 
@@ -98,7 +103,11 @@ def price_markup(spark: SparkSession, root: str, overall_rate: float = 0.05) ->
 
 
 def validate_offers(spark: SparkSession, root: str) -> DataFrame:
-    """Failing landed rows counted per run, market and reason."""
+    """Failing landed rows counted per run, market and reason; the failing rows
+    are saved to quarantine and the passing distinct rows as clean listings."""
     t = Tables(spark, root)
-    counts, _, _ = L.validate_offers(t.offers, t.markets)
+    out = fresh_dir(spark, "validation")
+    counts, failing, clean = L.validate_offers(t.offers, t.markets)
+    failing.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
+    clean.write.mode("overwrite").partitionBy("market", "run_id").parquet(f"{out}/clean")
     return counts

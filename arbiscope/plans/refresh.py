@@ -57,8 +57,12 @@ def refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     feed_page_errors(t.feed_payloads, t.shop_pages, markets).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine")
     listings = store.read_listings(spark, listings_path)
-    deals, report = report_from_listings(listings, markets)
+    deals, _ = report_from_listings(listings, markets)
+    # The deals are computed once: saved per route, then ranked from the saved set.
     store.write_route_results(deals, f"{out_dir}/routes")
+    saved_deals = store.read_route_results(spark, f"{out_dir}/routes")
+    report = rank_report(filter_profit_range(union_routes(saved_deals), 30, 150)).select(
+        *REPORT_COLUMNS, "position")
     store.write_report(report, f"{out_dir}/reports")
     saved = store.read_report(spark, f"{out_dir}/reports")
     store.append_report_history(saved, f"{out_dir}/history", kind="report")

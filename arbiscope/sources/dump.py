@@ -19,7 +19,7 @@ from arbiscope.functions import (
     quality_from_russian,
     strip,
 )
-from arbiscope.functions.numbers import DIGITS
+from arbiscope.functions.numbers import DIGITS, parse_digits
 
 DUMP_FEED = "dump"
 
@@ -56,7 +56,6 @@ def scan_delimited_dump(dump_rows: DataFrame, markets: DataFrame, compat: bool =
         if not compat:
             name = strip(name)
         code = quality_from_russian(F.col("c_quality"))
-        digits = lambda c: F.when(strip(c).rlike(DIGITS), strip(c).try_cast("long"))
         rows = (distinct_lines(dump_rows)
                 .withColumn("_minor", minor_price(F.col("c_price")))
                 .withColumn("_name", name)
@@ -68,8 +67,8 @@ def scan_delimited_dump(dump_rows: DataFrame, markets: DataFrame, compat: bool =
                         (code if compat else F.when(code == "", F.lit("--")).otherwise(code))
                         .alias("quality"),
                         F.lit("--").alias("url"),
-                        digits(F.col("c_offers")).alias("offers"),
-                        digits(F.col("c_popularity")).alias("popularity"),
+                        parse_digits(F.col("c_offers")).alias("offers"),
+                        parse_digits(F.col("c_popularity")).alias("popularity"),
                         F.col("c_rarity").alias("rarity")))
         out = rows if out is None else out.unionByName(rows)
     if out is None:
