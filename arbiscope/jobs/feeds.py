@@ -12,7 +12,6 @@ from arbiscope.functions import (
     name_cut_at_paren as cut_at_paren,
     name_strip_parens as strip_parens,
     parse_money as money,
-    parse_plain_decimal,
     price_with_fee_and_fx as fee_and_fx,
     quality_from_english as english_code,
     quality_from_russian as russian_code,
@@ -142,8 +141,7 @@ def price_with_fee_and_fx(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     pages = J.counted_pages(t.feed_payloads, t.markets)
     fields = J.element_fields(J.number_elements(pages))
-    usd = parse_plain_decimal(F.col("price_raw"))
-    rows = fields.withColumn("usd", usd).where(F.col("usd").isNotNull()).join(
+    rows = fields.withColumn("usd", J.element_price()).where(F.col("usd").isNotNull()).join(
         run_rates_of(t), "run_id", "left")
     rate = F.when(F.col("currency") == "RUB", F.lit(1.0)).otherwise(F.coalesce(F.col("rate"), F.lit(1.0)))
     return rows.select("run_id", "market", "idx", "usd",

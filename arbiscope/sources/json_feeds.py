@@ -34,6 +34,9 @@ ENVELOPE_SCHEMA = T.StructType([T.StructField("items", ELEMENTS)])
 INVENTORY_ITEM = T.StructType([T.StructField(k, T.StringType()) for k in ("m", "h", "e", "p", "f", "id")])
 ENVELOPE_ITEM = T.StructType([T.StructField(k, T.StringType())
                               for k in ("shortName", "exterior", "price", "floatMax")])
+# The price keys read as numbers: a JSON number parses, a JSON string does not
+# (it comes back null), which tells numbers from numeric text.
+PRICE_NUMBERS = T.StructType([T.StructField("p", T.DoubleType()), T.StructField("price", T.DoubleType())])
 
 
 def _elements(payload, feed):
@@ -85,6 +88,7 @@ def element_fields(elements: DataFrame) -> DataFrame:
     """Raw name, quality and price text of each element, by its feed's keys."""
     inv = F.from_json(F.col("element"), INVENTORY_ITEM)
     env = F.from_json(F.col("element"), ENVELOPE_ITEM)
+    num = F.from_json(F.col("element"), PRICE_NUMBERS)
     is_inv = F.col("feed") == INVENTORY
     inv_name = F.when(F.col("name_key") == "h", inv["h"]).otherwise(inv["m"])
     return elements.select(
@@ -92,9 +96,18 @@ def element_fields(elements: DataFrame) -> DataFrame:
         F.when(is_inv, inv_name).otherwise(env["shortName"]).alias("name_raw"),
         F.when(is_inv, inv["e"]).otherwise(env["exterior"]).alias("quality_raw"),
         F.when(is_inv, inv["p"]).otherwise(env["price"]).alias("price_raw"),
+        F.when(is_inv, num["p"]).otherwise(num["price"]).alias("price_number"),
     )
 
 
+def element_price(fields_price_raw="price_raw", fields_price_number="price_number"):
+    """The element's price in dollars: a JSON number as it is, or text that
+    stripped is a plain decimal number; anything else is null."""
+    number = F.col(fields_price_number)
+    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    return F.when(finite, number).otherwise(parse_plain_decimal(F.col(fields_price_raw)))
+
+
 def feed_listings(fields: DataFrame, rates: DataFrame, compat: bool = False) -> DataFrame:
     """Elements to ruble listings, dropping those without a name or a valid price.
 
@@ -110,7 +123,7 @@ def feed_listings(fields: DataFrame, rates: DataFrame, compat: bool = False) ->
         name = F.when(F.col("feed") == INVENTORY, strip(cut)).otherwise(strip(F.col("name_raw")))
     quality = F.when(F.col("quality_raw").isNull() | (F.col("quality_raw") == ""),
                      F.lit("--")).otherwise(F.col("quality_raw"))
-    usd = parse_plain_decimal(F.col("price_raw"))
+    usd = element_price()
     rows = (fields.withColumn("name", name).withColumn("usd", usd)
             .where(F.col("name").isNotNull() & (strip(F.col("name")) != "") & F.col("usd").isNotNull())
             .join(rates, "run_id", "left"))

@@ -159,7 +159,7 @@ def test_json_pages_of_odd_shapes(spark):
         ("r1", "exch_a", 2, '[{"h": "C", "p": " 4.5 "}, {"h": "D", '),
         ("r1", "exch_a", 3, "[]"),
         ("r1", "exch_a", 4, None),
-        ("r1", "exch_a", 5, '[{"h": "E (MW)", "p": "2", "e": ""}]'),
+        ("r1", "exch_a", 5, '[{"h": "E (MW)", "p": "2", "e": ""}, {"h": "F", "p": 2.5e7}, {"h": "G", "p": "NaN"}]'),
         ("r1", "exch_c", 0, '{"success": true, "items": [{"shortName": " X (y) ", "price": 3}, {"price": 1}]}'),
         ("r1", "exch_c", 1, '{"items": "nope"}'),
         ("r1", "exch_c", 2, '[{"items": []}]'),
@@ -170,13 +170,15 @@ def test_json_pages_of_odd_shapes(spark):
     numbered = {(r["market"], r["page_no"], r["pos"]): r["idx"]
                 for r in J.number_elements(pages).collect()}
     assert numbered == {("exch_a", 0, 0): 0, ("exch_a", 0, 1): 1, ("exch_a", 0, 2): 2,
-                        ("exch_a", 0, 3): 3, ("exch_a", 5, 0): 4,
+                        ("exch_a", 0, 3): 3, ("exch_a", 5, 0): 4, ("exch_a", 5, 1): 5,
+                        ("exch_a", 5, 2): 6,
                         ("exch_c", 0, 0): 0, ("exch_c", 0, 1): 1}
     rates = spark.createDataFrame([("r1", 60.0, False)], "run_id string, rate double, fx_missing boolean")
     rows = sorted((r["market"], r["idx"], r["name"], r["price"], r["quality"]) for r in
                   J.feed_listings(J.element_fields(J.number_elements(pages)), rates).collect())
     assert rows == [("exch_a", 0, "A", round(2.5 * 1.03 * 60.0, 2), "FT"),
                     ("exch_a", 4, "E", round(2 * 1.03 * 60.0, 2), "--"),
+                    ("exch_a", 5, "F", round(2.5e7 * 1.03 * 60.0, 2), "--"),
                     ("exch_c", 0, "X (y)", round(3 * 1.03 * 60.0, 2), "--")]
 
 
