@@ -20,13 +20,13 @@ def data_root(scale: str = "sf0.001") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="arbiscope-tests-", dir="/tmp")
     session = build_session("local[4]", app_name="arbiscope-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "6g",
-                                   "spark.checkpoint.dir": checkpoints})
+                            extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoints)
+        # Only a session without a configured checkpoint folder gets a scratch one.
+        session.sparkContext.setCheckpointDir(
+            tempfile.mkdtemp(prefix="arbiscope-tests-", dir="/tmp"))
     yield session
     session.stop()
 
