@@ -139,3 +139,27 @@ def test_report_plan_has_no_python_or_cartesian(spark):
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_report_unchanged_by_partitioning(spark, small_root):
+    from arbiscope.sources.tables import Tables
+    t = Tables(spark, small_root)
+    base = sorted(map(tuple, report_from_offers(t.offers, t.markets).collect()))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        shuffled = report_from_offers(t.offers.repartition(7, "name"), t.markets)
+        assert sorted(map(tuple, shuffled.collect())) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_one_row_per_route_and_item_within_bounds(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from arbiscope.sources.tables import Tables
+    t = Tables(spark, small_root)
+    report = report_from_offers(t.offers, t.markets)
+    assert report.groupBy("run_id", "FROM_TO", "Name1").count().where(F.col("count") > 1).count() == 0
+    assert report.where(~F.col("Profit_1_TO_2").between(30, 150)).count() == 0
+    assert report.where(F.col("Price2") <= F.col("Price1")).count() == 0
