@@ -27,8 +27,9 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 # Distinct pieces of text whose ids a worker remembers, and characters tokenized at once.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 BATCH_CHARS = 1 << 18
+CLOSING = frozenset(".,;:!?")
 END_ID = 0
 CHUNKS = ("part int, chunk int, doc_ids array<bigint>, n_tokens array<bigint>, n_ids bigint, "
           "plane_bytes array<int>, payload binary")
@@ -50,6 +51,10 @@ class Encoder:
         self._cuts = (type(self._tokenizer.pre_tokenizer).__name__ == "ByteLevel"
                       and self._tokenizer.normalizer is None and not self._tokenizer.pre_tokenizer.add_prefix_space)
         self._known: dict[str, bytes] = {}
+        # In a byte-level vocabulary every character of a token stands for one byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        self._bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
 
     def _pieces(self, text: str) -> list[str]:
         if not self._cuts:
@@ -66,15 +71,33 @@ class Encoder:
             return joined
         return pieces
 
-    def _learn(self, pieces: list[str]) -> None:
-        batch, size = [], 0
-        for piece in pieces:
-            batch.append(piece)
-            size += len(piece)
-            if size >= BATCH_CHARS or piece is pieces[-1]:
-                found = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-                self._known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(batch, found))
-                batch, size = [], 0
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces, many at a time as one text where they may be cut apart again.
+
+        Closing punctuation never joins a word's tokens, so the word is encoded once for all of them.
+        """
+        if self._cuts:
+            closed = [p for p in pieces if p[-1:] in CLOSING and p[-2:-1].isalnum()]
+            parts = {p[:-1] for p in closed} | {p[-1] for p in closed}
+            if closed:
+                self._learn((pieces.difference(closed) | parts).difference(self._known))
+                self._known.update((p, self._known[p[:-1]] + self._known[p[-1]]) for p in closed)
+                return
+        joined = [p for p in pieces if self._cuts and p[:1] == " " and not p[-1].isspace()]
+        for piece in pieces.difference(joined):
+            self._known[piece] = np.array(self._ids(piece), dtype="<u4").tobytes()
+        sizes = np.cumsum([len(p) for p in joined])
+        for batch in np.split(np.arange(len(joined)), np.flatnonzero(np.diff(sizes // BATCH_CHARS)) + 1):
+            part = [joined[k] for k in batch]
+            ids = np.array(self._ids("".join(part)), dtype="<u4")
+            ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(part, (4 * ends).tolist()):
+                self._known[piece] = data[start:end]
+                start = end
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text; none for null and empty texts."""
@@ -84,7 +107,7 @@ class Encoder:
             if len(self._known) + len(new) > REMEMBERED:
                 self._known.clear()
                 new = set(pieces)
-            self._learn(sorted(new))
+            self._learn(new)
         return b"".join(map(self._known.__getitem__, pieces))
 
 

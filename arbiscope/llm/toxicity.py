@@ -20,11 +20,11 @@ from arbiscope.llm.hashing import ngrams, word_hashes
 from arbiscope.llm.sampling import labelled_sample
 
 SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
-TRAIN_ROWS = 15_000
+TRAIN_ROWS = 10_000
 MIN_TEXTS = 4
 EPOCHS = 4
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
-_COUNTERS = 1 << 22
+_COUNTER_BITS = 26
 
 
 class Model(NamedTuple):
@@ -73,16 +73,14 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> Mo
 
 def _fit_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fit on all rows of one task; features in fewer than MIN_TEXTS texts are left out."""
-    seen, texts, labels = np.zeros(_COUNTERS, dtype=np.uint16), [], []
-    slot = lambda x: (x >> np.uint64(42)).astype(np.int64)
+    seen, texts, labels = np.zeros(1 << _COUNTER_BITS, dtype=np.uint8), [], []
+    slot = lambda x: (x >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
             texts.append(np.unique(features(text)))
             labels.append(label)
-            seen[np.unique(slot(texts[-1]))] += 1
-            if len(texts) % 2000 == 0:
-                # Features seen once in so many texts are next to never kept; hold no room for them.
-                texts = [x[seen[slot(x)] > 1] if len(texts) > 2000 else x for x in texts]
+            places = np.unique(slot(texts[-1]))
+            seen[places] = np.minimum(seen[places], MIN_TEXTS - 1) + 1
     texts = [x[seen[slot(x)] >= MIN_TEXTS] for x in texts]
     model = fit(texts, np.array(labels, dtype=float))
     yield pd.DataFrame({"key": np.append(model.keys.view(np.int64), 0), "weight": np.append(model.weights, model.bias),
