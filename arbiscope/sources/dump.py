@@ -25,8 +25,15 @@ DUMP_FEED = "dump"
 
 
 def dump_markets(markets: DataFrame) -> list[tuple[str, int]]:
-    """(market, fee_pct) of the markets fed by the dump; a small dimension read once."""
+    """(market, fee_pct) of the market fed by the dump, if there is one.
+
+    Dump lines do not name their market, so a second one could not be told
+    apart and is an error. The markets table is a small dimension read once.
+    """
     rows = markets.where(F.col("feed") == DUMP_FEED).select("market", "fee_pct").collect()
+    if len(rows) > 1:
+        names = ", ".join(sorted(r["market"] for r in rows))
+        raise ValueError(f"Dump lines belong to one market, but several are fed by the dump: {names}")
     return [(r["market"], int(r["fee_pct"])) for r in rows]
 
 
@@ -81,7 +88,7 @@ def scan_delimited_dump(dump_rows: DataFrame, markets: DataFrame, compat: bool =
 def price_from_minor_units_rows(dump_rows: DataFrame, markets: DataFrame) -> DataFrame:
     """Dump prices in rubles with the fee added, and with the legacy floored fee."""
     out = None
-    for _, fee_pct in dump_markets(markets)[:1]:
+    for _, fee_pct in dump_markets(markets):
         fee = fee_fraction(F.lit(fee_pct))
         legacy = legacy_fee_fraction(F.lit(fee_pct), F.lit(DUMP_FEED))
         out = (distinct_lines(dump_rows).withColumn("_minor", minor_price(F.col("c_price")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbiscope.functions.timefmt import elapsed_seconds
 from arbiscope.jobs.report import report_from_offers
 from arbiscope.operators.runs import market_count
 from arbiscope.sinks import store
@@ -46,7 +47,7 @@ def refresh_on_snapshot(spark: SparkSession, manifests_source: str, offers: Data
         report = report_from_offers(offers.join(ready.select("run_id"), "run_id", "left_semi"),
                                     markets)
         store.append_report_history(report, history, kind="report")
-        elapsed = F.unix_seconds(F.col("last_written_at")) - F.unix_seconds(F.col("run_started_at"))
+        elapsed = elapsed_seconds(F.col("run_started_at"), F.col("last_written_at"))
         store.append_run_log(ready.select(
             F.concat(F.lit("snapshot:"), F.col("run_id")).alias("log_key"), "run_id",
             F.col("run_started_at").alias("run_ts"), elapsed.cast("long").alias("elapsed_s"),

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arbiscope.jobs import feeds, outputs
-from arbiscope.sources import html_cards
+from arbiscope.sources import dump, fx, html_cards
 from arbiscope.sources import json_feeds as J
 from arbiscope.sources.tables import FEED_PAYLOADS, MARKETS, SHOP_PAGES
 from tests.conftest import data_root
@@ -255,3 +255,22 @@ def test_compat_normalization_restores_legacy_values(spark):
     assert (legacy["shop_a"]["name"], legacy["shop_a"]["price"], legacy["shop_a"]["quality"]) == ("Alpha ", 100.0, "")
     assert (plain["exch_b"]["name"], plain["exch_b"]["price"]) == ("Alpha", 154.5)
     assert (legacy["exch_b"]["name"], legacy["exch_b"]["price"]) == ("Alpha ", 150.0)
+
+
+def test_two_dump_markets_are_an_error(spark, small_root):
+    markets = spark.createDataFrame([("one", "dump", 5), ("two", "dump", 7)],
+                                    "market string, feed string, fee_pct int")
+    lines = spark.read.parquet(f"{small_root}/dump_rows.parquet")
+    for job in (dump.scan_delimited_dump, dump.price_from_minor_units_rows):
+        with pytest.raises(ValueError, match="one, two"):
+            job(lines, markets)
+
+
+def test_odd_currency_entries_leave_the_others(spark):
+    """Made-up snapshot with entries that are no objects and a very large rate."""
+    payload = ('{"list_currency": {"RUB": {"value": 60.5}, "EUR": 5, "XXX": null, "IRR": {"value": 42000000.5}, '
+               '"GBP": {"value": "0.8"}, "JPY": {"value": "1e2"}}}')
+    rows = fx.scan_fx_rates(spark.createDataFrame([("r", payload)], "run_id string, payload string")
+                            .withColumn("fetched_at", F.current_timestamp()))
+    assert {r.currency: r.rate for r in rows.collect()} == {
+        "RUB": 60.5, "EUR": None, "XXX": None, "IRR": 42000000.5, "GBP": 0.8, "JPY": None}
