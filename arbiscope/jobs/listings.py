@@ -53,9 +53,7 @@ def scan_listings_csv(spark: SparkSession, root: str) -> DataFrame:
     """Validated listings of all known markets; dropped rows go to quarantine
     with their reasons."""
     t = Tables(spark, root)
-    _, failing, _ = L.validate_offers(t.offers, t.markets)
-    dropped = failing.where(F.col("reason") != "duplicate_row")
-    dropped.write.mode("overwrite").parquet(fresh_dir(spark, "listing_quarantine"))
+    L.dropped_listings(t.offers, t.markets).write.mode("overwrite").parquet(fresh_dir(spark, "listing_quarantine"))
     return L.scan_listings(t.offers, t.markets)
 
 

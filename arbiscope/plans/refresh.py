@@ -16,6 +16,7 @@ from arbiscope.operators.best_deal import best_deals
 from arbiscope.operators.report import REPORT_COLUMNS, filter_profit_range, rank_report, union_routes
 from arbiscope.plans.normalize import feed_page_errors, normalized_listings
 from arbiscope.sinks import store
+from arbiscope.sources.fx import all_run_ids
 from arbiscope.sources.listings import exchanger_markets, in_band
 from arbiscope.sources.tables import Tables
 
@@ -52,20 +53,20 @@ def refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     t = Tables(spark, root)
     markets = t.markets
     listings_path = f"{out_dir}/listings"
+    runs = all_run_ids(t.fx_payloads, t.dump_rows, t.feed_payloads, t.shop_pages).select("run_id")
     store.write_listings(normalized_listings(markets, t.dump_rows, t.feed_payloads,
-                                             t.shop_pages, t.fx_payloads), listings_path)
+                                             t.shop_pages, t.fx_payloads), listings_path, runs)
     feed_page_errors(t.feed_payloads, t.shop_pages, markets).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine")
     listings = store.read_listings(spark, listings_path)
     deals, _ = report_from_listings(listings, markets)
     # The deals are computed once: saved per route, then ranked from the saved set.
-    store.write_route_results(deals, f"{out_dir}/routes")
+    store.write_route_results(deals, f"{out_dir}/routes", runs)
     saved_deals = store.read_route_results(spark, f"{out_dir}/routes")
     report = rank_report(filter_profit_range(union_routes(saved_deals), 30, 150)).select(
         *REPORT_COLUMNS, "position")
-    store.write_report(report, f"{out_dir}/reports")
+    store.write_report(report, f"{out_dir}/reports", runs)
     saved = store.read_report(spark, f"{out_dir}/reports")
-    store.append_report_history(saved, f"{out_dir}/history", kind="report")
-    runs = listings.select("run_id").distinct()
-    store.append_run_log(run_log_of(runs, t.run_manifests), f"{out_dir}/run_log")
+    store.append_report_history(saved, f"{out_dir}/history", kind="report", replaced=runs)
+    store.append_run_log(run_log_of(listings.select("run_id").distinct(), t.run_manifests), f"{out_dir}/run_log")
     return store.read_report(spark, f"{out_dir}/reports").select(*REPORT_COLUMNS, "position")

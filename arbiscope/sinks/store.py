@@ -8,6 +8,11 @@
 - report history: Parquet partitioned by kind and run; a replayed report
   replaces its run's partition, search hits are appended once per request.
 - run log: Parquet, append-only, one row per log key.
+
+Dynamic overwrite leaves partitions alone that get no rows. Writers therefore
+take ``replaced``: the runs (or runs and markets) that the save stands for. What
+was saved for them before is first blanked, one row without values for each old
+partition, and readers skip such rows.
 """
 
 from __future__ import annotations
@@ -105,8 +110,24 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str, op
      .options(**(options or {})).partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def write_listings(listings: DataFrame, path: str) -> None:
-    """Save listings by market and run, replacing only the runs being written."""
+def _blank(spark: SparkSession, path: str, schema: T.StructType, partition_cols, fmt: str,
+           replaced: DataFrame | None, options=None) -> None:
+    """Blank the saved partitions that match ``replaced`` on its columns."""
+    if replaced is None or not path_exists(spark, path):
+        return
+    saved = spark.read.schema(schema).options(**(options or {})).format(fmt).load(path)
+    old = saved.join(replaced.distinct(), replaced.columns, "left_semi").select(*partition_cols).distinct()
+    blank = old.select(*[F.col(f.name) if f.name in partition_cols else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
+    _overwrite_partitions(blank, path, partition_cols, fmt, options)
+
+
+def write_listings(listings: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
+    """Save listings by market and run, replacing only the runs being written.
+
+    ``replaced`` has run_id, or run_id and market, of everything this save covers.
+    """
+    _blank(listings.sparkSession, path, LISTINGS_SCHEMA, ["market", "run_id"], "parquet", replaced)
     cols = [f.name for f in LISTINGS_SCHEMA.fields]
     rows = listings
     if "fx_missing" not in rows.columns:
@@ -116,14 +137,15 @@ def write_listings(listings: DataFrame, path: str) -> None:
 
 def read_listings(spark: SparkSession, path: str, market: str | None = None) -> DataFrame:
     """Saved listings; with ``market`` only that market's folders are read."""
-    rows = spark.read.schema(LISTINGS_SCHEMA).parquet(path)
+    rows = spark.read.schema(LISTINGS_SCHEMA).parquet(path).where(F.col("name").isNotNull())
     if market is not None:
         rows = rows.where(F.col("market") == F.lit(market))
     return rows.select("run_id", "market", "idx", "name", "price", "quality", "url", "fx_missing")
 
 
-def write_route_results(deals: DataFrame, path: str) -> None:
-    """Save best deals as one CSV result set per route, replacing a rerun's rows."""
+def write_route_results(deals: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
+    """Save best deals as one CSV result set per route, replacing a rerun's rows in every route."""
+    _blank(deals.sparkSession, path, ROUTE_SCHEMA, ["route", "run_id"], "csv", replaced, CSV_OPTIONS)
     cols = [f.name for f in ROUTE_SCHEMA.fields]
     rows = deals.withColumn("route", F.concat_ws("_", "shop", "exchanger"))
     _overwrite_partitions(rows.select(*cols), path, ["route", "run_id"], "csv", CSV_OPTIONS)
@@ -131,18 +153,19 @@ def write_route_results(deals: DataFrame, path: str) -> None:
 
 def read_route_results(spark: SparkSession, path: str) -> DataFrame:
     """All saved route result sets stacked."""
-    rows = spark.read.schema(ROUTE_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(ROUTE_SCHEMA).options(**CSV_OPTIONS).csv(path).where(F.col("name").isNotNull())
     return rows.select("run_id", "shop", "exchanger", "name", "idx1", "idx2", "price1", "quality1",
                        "price2", "quality2", "profit", "url1", "url2")
 
 
-def write_report(report: DataFrame, path: str) -> None:
+def write_report(report: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
     """Save each run's report as CSV with a header, rows in position order.
 
     Rows are range-partitioned on (run_id, position) and sorted within each
     partition, so the part files of a run, taken in name order, follow the
     report order without sending a whole run to one task.
     """
+    _blank(report.sparkSession, path, REPORT_FILE_SCHEMA, ["run_id"], "csv", replaced, CSV_OPTIONS)
     ordered = (report.repartitionByRange("run_id", "position")
                .sortWithinPartitions("run_id", "position")
                .select(*REPORT_FILE_COLUMNS, "run_id"))
@@ -152,6 +175,7 @@ def write_report(report: DataFrame, path: str) -> None:
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Saved reports with run_id and the position each row has in its files."""
     rows = (spark.read.schema(REPORT_FILE_SCHEMA).options(**CSV_OPTIONS).csv(path)
+            .where(F.col("Name1").isNotNull())
             .withColumn("_file", F.col("_metadata.file_name"))
             .withColumn("_block", F.col("_metadata.file_block_start"))
             .withColumn("_seq", F.monotonically_increasing_id()))
@@ -160,7 +184,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
             .select("run_id", *REPORT_FILE_COLUMNS, "position"))
 
 
-def append_report_history(rows: DataFrame, path: str, kind: str = "report") -> None:
+def append_report_history(rows: DataFrame, path: str, kind: str = "report",
+                          replaced: DataFrame | None = None) -> None:
     """Add report rows (kind 'report') or search hits (kind 'search') to history.
 
     A report replaces its run's partition, so replaying a run adds nothing.
@@ -175,6 +200,9 @@ def append_report_history(rows: DataFrame, path: str, kind: str = "report") -> N
         out = out.withColumn("position", F.lit(None).cast("long"))
     out = out.select(*cols)
     if kind == "report":
+        if replaced is not None:
+            replaced = replaced.select("run_id", F.lit(kind).alias("kind"))
+        _blank(spark, path, HISTORY_SCHEMA, ["kind", "run_id"], "parquet", replaced)
         _overwrite_partitions(out, path, ["kind", "run_id"], "parquet")
         return
     if path_exists(spark, path):
@@ -186,7 +214,7 @@ def append_report_history(rows: DataFrame, path: str, kind: str = "report") -> N
 
 def read_report_history(spark: SparkSession, path: str) -> DataFrame:
     """The report history table."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).where(F.col("Name1").isNotNull())
 
 
 def append_run_log(rows: DataFrame, path: str) -> None:

@@ -31,6 +31,8 @@ ENVELOPE = "json_envelope"
 
 ELEMENTS = T.ArrayType(T.StringType())
 ENVELOPE_SCHEMA = T.StructType([T.StructField("items", ELEMENTS)])
+# What only a JSON number, boolean, object or array can look like once read as text.
+MAYBE_NOT_TEXT = r"^(-?[0-9]|[\[{]|true$|false$)"
 INVENTORY_ITEM = T.StructType([T.StructField(k, T.StringType()) for k in ("m", "h", "e", "p", "f", "id")])
 ENVELOPE_ITEM = T.StructType([T.StructField(k, T.StringType())
                               for k in ("shortName", "exterior", "price", "floatMax")])
@@ -39,11 +41,25 @@ ENVELOPE_ITEM = T.StructType([T.StructField(k, T.StringType())
 PRICE_NUMBERS = T.StructType([T.StructField("p", T.DoubleType()), T.StructField("price", T.DoubleType())])
 
 
+def _whole(payload, schema):
+    """The payload's value; null if any text follows it. A field put behind the
+    payload can only be read when the payload ends with its value."""
+    framed = F.from_json(F.concat(F.lit('{"page":'), payload, F.lit(',"end":1}')),
+                         T.StructType([T.StructField("page", schema), T.StructField("end", T.IntegerType())]))
+    return F.when(framed["end"] == 1, framed["page"])
+
+
+def _text(value, key):
+    """``value``, the text read for ``key`` of an element, if it is a JSON string there."""
+    found = F.try_variant_get(F.try_parse_json(F.col("element")), f"$.{key}", "variant")
+    return F.when(~value.rlike(MAYBE_NOT_TEXT), value).when(F.schema_of_variant(found) == "STRING", value)
+
+
 def _elements(payload, feed):
     """The page's elements as raw JSON strings, or null when the page does not
     have its feed's shape (an array, or an object whose 'items' is an array)."""
-    as_array = F.when(payload.rlike(r"^\s*\["), F.from_json(payload, ELEMENTS))
-    as_envelope = F.when(payload.rlike(r"^\s*\{"), F.from_json(payload, ENVELOPE_SCHEMA)["items"])
+    as_array = F.when(payload.rlike(r"^\s*\["), _whole(payload, ELEMENTS))
+    as_envelope = F.when(payload.rlike(r"^\s*\{"), _whole(payload, ENVELOPE_SCHEMA)["items"])
     return F.when(feed == INVENTORY, as_array).when(feed == ENVELOPE, as_envelope)
 
 
@@ -90,11 +106,11 @@ def element_fields(elements: DataFrame) -> DataFrame:
     env = F.from_json(F.col("element"), ENVELOPE_ITEM)
     num = F.from_json(F.col("element"), PRICE_NUMBERS)
     is_inv = F.col("feed") == INVENTORY
-    inv_name = F.when(F.col("name_key") == "h", inv["h"]).otherwise(inv["m"])
+    inv_name = F.when(F.col("name_key") == "h", _text(inv["h"], "h")).otherwise(_text(inv["m"], "m"))
     return elements.select(
         "run_id", "market", "page_no", "pos", "idx", "feed", "fee_pct", "currency",
-        F.when(is_inv, inv_name).otherwise(env["shortName"]).alias("name_raw"),
-        F.when(is_inv, inv["e"]).otherwise(env["exterior"]).alias("quality_raw"),
+        F.when(is_inv, inv_name).otherwise(_text(env["shortName"], "shortName")).alias("name_raw"),
+        F.when(is_inv, _text(inv["e"], "e")).otherwise(_text(env["exterior"], "exterior")).alias("quality_raw"),
         F.when(is_inv, inv["p"]).otherwise(env["price"]).alias("price_raw"),
         F.when(is_inv, num["p"]).otherwise(num["price"]).alias("price_number"),
     )

@@ -81,6 +81,18 @@ def scan_listings(offers: DataFrame, markets: DataFrame) -> DataFrame:
     return clean_listings(offers, markets).select(*LISTING_COLUMNS, *EXTRA_COLUMNS)
 
 
+def dropped_listings(offers: DataFrame, markets: DataFrame) -> DataFrame:
+    """The distinct rows that ``scan_listings`` drops, once for each reason:
+    'no_name', 'bad_price' or 'unknown_market'."""
+    known = markets.select("market", F.lit(True).alias("_known")).distinct()
+    reasons = F.array_compact(F.array(
+        F.when(F.col("name").isNull() | (strip(F.col("name")) == ""), F.lit("no_name")),
+        F.when(parse_plain_decimal(F.col("price")).isNull(), F.lit("bad_price")),
+        F.when(F.col("_known").isNull(), F.lit("unknown_market"))))
+    return offers.join(known, "market", "left").select(
+        *offers.columns, F.explode(reasons).alias("reason")).distinct()
+
+
 def band_bounds(min_price, max_price):
     """Normalize the price band: swap reversed bounds; a missing or negative bound
     turns the band off (returns None)."""

@@ -63,7 +63,7 @@ def stream_normalize_feeds(spark: SparkSession, payload_source: str, pages_sourc
         json_rows = J.feed_listings(J.element_fields(J.number_elements(counted)), rates)
         html_rows = H.html_listings(H.cards(html_part, markets), rates)
         rows = json_rows.select(*LISTING_COLUMNS).unionByName(html_rows.select(*LISTING_COLUMNS))
-        store.write_listings(rows, listings_path)
+        store.write_listings(rows, listings_path, replaced=touched)
 
     run_until_caught_up(pages, process, f"{out_dir}/checkpoint")
     return store.read_listings(spark, listings_path)

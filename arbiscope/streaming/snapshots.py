@@ -46,7 +46,7 @@ def refresh_on_snapshot(spark: SparkSession, manifests_source: str, offers: Data
             return
         report = report_from_offers(offers.join(ready.select("run_id"), "run_id", "left_semi"),
                                     markets)
-        store.append_report_history(report, history, kind="report")
+        store.append_report_history(report, history, kind="report", replaced=ready.select("run_id"))
         elapsed = elapsed_seconds(F.col("run_started_at"), F.col("last_written_at"))
         store.append_run_log(ready.select(
             F.concat(F.lit("snapshot:"), F.col("run_id")).alias("log_key"), "run_id",

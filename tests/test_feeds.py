@@ -127,6 +127,30 @@ def test_card_parser_on_made_up_page():
     assert html_cards.parse_cards(None) == []
 
 
+def test_card_rules_for_shared_labels_and_inner_cards():
+    """A made-up card: one label is both quality and rarity, and an inner card holds the price."""
+    outer, inner = html_cards.parse_cards(
+        '<div class="featured-item"><a class="market-name market-link" href="?a">A</a>'
+        '<div class="item-desc"><small class="text-muted" style="color:red">Both</small></div>'
+        '<div class="featured-item"><div class="item-amount">$3</div></div></div>')
+    assert (outer["name_raw"], outer["quality_raw"], outer["origin_raw"], outer["price_raw"]) == (
+        "A", "Both", "Both", "$3")
+    assert (inner["name_raw"], inner["price_raw"]) == (None, "$3")
+
+
+def test_json_names_are_strings_and_pages_end_with_their_value(spark):
+    """Made-up pages: names of other JSON types, and text after the page's value."""
+    bodies = ['[{"h": 123, "p": 1}, {"h": {"x": 1}, "p": 1}, {"h": true, "p": 1}, {"h": "123", "p": 1, "e": 5},'
+              ' {"h": "[x]", "p": 1, "e": "7"}]',
+              '[{"h": "T", "p": 1}] junk', '[{"h": "T", "p": 1}], [1]', ' [{"h": "U", "p": 1}] ']
+    df = spark.createDataFrame([("r1", "exch_a", k, None, b) for k, b in enumerate(bodies)], FEED_PAYLOADS)
+    pages = J.counted_pages(df.withColumn("fetched_at", F.current_timestamp()), made_up_tables(spark))
+    rates = spark.createDataFrame([("r1", 1.0, False)], "run_id string, rate double, fx_missing boolean")
+    found = J.feed_listings(J.element_fields(J.number_elements(pages)), rates)
+    assert sorted((r["idx"], r["name"], r["quality"]) for r in found.collect()) == [
+        (3, "123", "--"), (4, "[x]", "7"), (5, "U", "--")]
+
+
 def made_up_tables(spark):
     markets = spark.createDataFrame(
         [("shop_b", "shop", "html", None, "USD", 5, "https://shop.example/"),

@@ -12,7 +12,7 @@ from arbiscope.jobs.search import listing_names, present_complete_runs
 from arbiscope.operators.report import REPORT_COLUMNS
 from arbiscope.plans.normalize import LISTING_COLUMNS
 from arbiscope.sinks import store
-from arbiscope.sources.listings import scan_listings
+from arbiscope.sources.listings import dropped_listings, scan_listings
 from arbiscope.sources.tables import Tables
 from arbiscope.streaming import chat, feeds as feed_stream, snapshots
 
@@ -35,14 +35,65 @@ def test_listings_rewrite_replaces_only_that_run(spark, small_root):
     cols = ["run_id", "market", "idx", "name", "price", "quality", "url"]
     assert rows(store.read_listings(spark, path), cols) == rows(listings, cols)
     only = store.read_listings(spark, path, market="exch_a")
-    assert "market=exch_a" in only._jdf.queryExecution().executedPlan().toString() or only.count() >= 0
+    assert rows(only, cols) == rows(listings.where("market = 'exch_a'"), cols)
+
+
+def test_reruns_leave_nothing_old(spark):
+    """Made-up runs: the rerun of r1 loses a market and a route, then everything."""
+    out = scratch()
+    rerun = spark.createDataFrame([("r1",)], "run_id string")
+    listings = spark.createDataFrame(
+        [("r1", "a", 0, "X", 1.0), ("r1", "b", 0, "X", 2.0), ("r2", "b", 0, "X", 3.0)],
+        "run_id string, market string, idx long, name string, price double").withColumns(
+        {"quality": F.lit("FN"), "url": F.lit("--")})
+    deals = spark.createDataFrame(
+        [("r1", "a", "b", "X"), ("r1", "a", "c", "X"), ("r2", "a", "c", "X")],
+        "run_id string, shop string, exchanger string, name string")
+    for f in store.ROUTE_SCHEMA.fields:
+        if f.name not in (*deals.columns, "route"):
+            deals = deals.withColumn(f.name, F.lit(1).cast(f.dataType))
+    report = spark.createDataFrame([("r1", "X", 1), ("r2", "X", 1)], "run_id string, Name1 string, position long")
+    for f in store.REPORT_FILE_SCHEMA.fields:
+        if f.name not in report.columns:
+            report = report.withColumn(f.name, F.lit(1).cast(f.dataType))
+
+    def saved(read, path, *cols):
+        return rows(read(spark, f"{out}/{path}"), cols)
+
+    store.write_listings(listings, f"{out}/listings", rerun)
+    store.write_route_results(deals, f"{out}/routes", rerun)
+    store.write_report(report, f"{out}/reports", rerun)
+    store.append_report_history(report, f"{out}/history", replaced=rerun)
+    assert saved(store.read_report, "reports", "run_id") == [("r1",), ("r2",)]
+
+    store.write_listings(listings.where("run_id = 'r1' AND market = 'a'"), f"{out}/listings", rerun)
+    store.write_route_results(deals.where("run_id = 'r1' AND exchanger = 'b'"), f"{out}/routes", rerun)
+    assert saved(store.read_listings, "listings", "run_id", "market") == [("r1", "a"), ("r2", "b")]
+    assert saved(store.read_route_results, "routes", "run_id", "exchanger") == [("r1", "b"), ("r2", "c")]
+
+    store.write_listings(listings.limit(0), f"{out}/listings", rerun)
+    store.write_route_results(deals.limit(0), f"{out}/routes", rerun)
+    store.write_report(report.limit(0), f"{out}/reports", rerun)
+    store.append_report_history(report.limit(0), f"{out}/history", replaced=rerun)
+    for read, path in ((store.read_listings, "listings"), (store.read_route_results, "routes"),
+                       (store.read_report, "reports"), (store.read_report_history, "history")):
+        assert saved(read, path, "run_id") == [("r2",)]
+
+
+def test_dropped_rows_are_those_not_kept(spark, small_root):
+    t = Tables(spark, small_root)
+    dropped = dropped_listings(t.offers, t.markets).select(*t.offers.columns).distinct()
+    kept = scan_listings(t.offers, t.markets).select("run_id", "market", "idx")
+    assert dropped.join(kept, ["run_id", "market", "idx"], "left_semi").count() == 0
+    assert dropped.count() == t.offers.distinct().count() - kept.count()
 
 
 def test_saved_market_reads_one_folder(spark, small_root):
     got = outputs.scan_saved_outputs(spark, small_root)
     assert {r["market"] for r in got.select("market").distinct().collect()} <= {"exch_a"}
-    plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "exch_a" in plan
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "exch_a" in filters
 
 
 def test_report_csv_keeps_order_and_values(spark, small_root):
@@ -53,7 +104,7 @@ def test_report_csv_keeps_order_and_values(spark, small_root):
 def test_history_replay_adds_nothing(spark, small_root):
     got = outputs.append_report_history(spark, small_root)
     report = arbitrage_report(spark, small_root)
-    assert got.count() == report.count()
+    assert rows(got, REPORT_COLUMNS) == rows(report, REPORT_COLUMNS)
 
 
 def test_run_log_is_keyed(spark, small_root):
