@@ -24,6 +24,11 @@ def strip(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE))
 
 
+def spelling_key(name: Column) -> Column:
+    """The name without differences in letter case and white space."""
+    return F.lower(F.regexp_replace(strip(name), f"[{WHITE_SPACE}]+", " "))
+
+
 def name_strip_parens(col: Column) -> Column:
     """Remove the span from the first '(' to the last ')' after it.
 

@@ -95,3 +95,18 @@ def all_statements() -> dict[str, str]:
         "sort_profit_price_desc": arbitrage_report_sql(sort_flag="profit_priceDESC"),
     })
     return out
+
+
+# The report of shops a and b and exchangers a, b and c, as the jobs choose by default.
+CHOSEN_MARKETS_SQL = """(SELECT * FROM offers WHERE market IN
+  ('shop_a', 'shop_b', 'exch_a', 'exch_b', 'exch_c'))"""
+
+
+def tracked_statements() -> dict[str, str]:
+    """Statements of the queries over many runs and of the report for chosen markets."""
+    from arbiscope.jobs.report import arbitrage_report_sql
+
+    shared = _body("tracked/listings").replace("{report}", arbitrage_report_sql(offers="tracked_offers"))
+    names = [p.stem for p in (_HERE / "tracked").glob("*.sql") if p.stem != "listings"]
+    out = {name: f"WITH {shared}\n{_body(f'tracked/{name}')}" for name in sorted(names)}
+    return out | {"report_for_markets": arbitrage_report_sql(offers=CHOSEN_MARKETS_SQL)}

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arbiscope.jobs.listings import DEFAULT_EXCHANGERS, DEFAULT_SHOPS
 from arbiscope.operators.report import build_report
-from arbiscope.sources.listings import exchanger_markets, priced_listings
+from arbiscope.sources.listings import assign_sides, exchanger_markets, priced_listings
 from arbiscope.sources.tables import Tables
 
 # Default settings of a run: no markup, band 1 to 1000, profit 30 to 150,
-# equal quality, profit descending then sell price ascending.
+# equal quality, profit descending then sell price ascending, all markets.
 DEFAULTS = dict(overall_rate=0.0, min_price=1.0, max_price=1000.0, min_profit=30,
                 bound_profit=150, max_profit=150, compare_equal=True,
-                sort_flag="profit_priceASC")
+                sort_flag="profit_priceASC", shops=None, exchangers=None)
 
 
 def report_from_offers(offers: DataFrame, markets: DataFrame, *, legacy_names: bool = False,
                        **settings) -> DataFrame:
-    """The ranked report of every run in ``offers`` under the given settings."""
+    """The ranked report of every run in ``offers`` under the given settings.
+
+    ``shops`` and ``exchangers`` list the markets to buy and to sell in.
+    """
+    if unknown := settings.keys() - DEFAULTS.keys():
+        raise ValueError(f"unknown settings: {sorted(unknown)}")
     cfg = {**DEFAULTS, **settings}
+    if cfg["shops"] is not None or cfg["exchangers"] is not None:
+        markets = assign_sides(markets, cfg["shops"], cfg["exchangers"])
     listings = priced_listings(offers, markets, overall_rate=cfg["overall_rate"],
                                min_price=cfg["min_price"], max_price=cfg["max_price"],
                                dedupe=False, strip_names=not legacy_names,
@@ -34,6 +42,12 @@ def arbitrage_report(spark: SparkSession, root: str, **settings) -> DataFrame:
     return report_from_offers(t.offers, t.markets, **settings)
 
 
+def report_for_markets(spark: SparkSession, root: str, shops=DEFAULT_SHOPS,
+                       exchangers=DEFAULT_EXCHANGERS, **settings) -> DataFrame:
+    """The report over only the shops and exchangers that the user chose."""
+    return arbitrage_report(spark, root, shops=shops, exchangers=exchangers, **settings)
+
+
 def report_any_quality(spark: SparkSession, root: str) -> DataFrame:
     """The report with equal quality not required."""
     return arbitrage_report(spark, root, compare_equal=False)

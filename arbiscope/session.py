@@ -72,3 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, label: str, root: str) -> str:
+    """The folder that keeps results over the data below ``root`` from one session to the next."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip('/')).hex[:12]}"

@@ -217,6 +217,12 @@ def read_report_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).where(F.col("Name1").isNotNull())
 
 
+def saved_report_runs(spark: SparkSession, path: str) -> DataFrame:
+    """run_id of every run with a saved report, empty reports included."""
+    return (spark.read.schema(HISTORY_SCHEMA).parquet(path).where(F.col("kind") == "report")
+            .select("run_id").distinct())
+
+
 def append_run_log(rows: DataFrame, path: str) -> None:
     """Append log rows whose ``log_key`` is not logged yet (an idempotent append)."""
     spark = rows.sparkSession

@@ -39,6 +39,24 @@ def exchanger_markets(markets: DataFrame) -> list[str]:
     return sorted(r["market"] for r in rows)
 
 
+def assign_sides(markets: DataFrame, shops=None, exchangers=None) -> DataFrame:
+    """Only the listed markets, each on the side that lists it.
+
+    A side without a list keeps the markets it has. Unknown markets and markets
+    on both sides are an error.
+    """
+    sides = {r["market"]: r["side"] for r in markets.select("market", "side").collect()}
+    shops = {m for m in sides if sides[m] == "shop"} if shops is None else set(shops)
+    exchangers = {m for m in sides if sides[m] == "exchanger"} if exchangers is None else set(exchangers)
+    if unknown := (shops | exchangers) - sides.keys():
+        raise ValueError(f"unknown markets: {sorted(unknown)}")
+    if both := shops & exchangers:
+        raise ValueError(f"markets on both sides: {sorted(both)}")
+    side = F.when(F.col("market").isin(sorted(shops)), "shop").when(
+        F.col("market").isin(sorted(exchangers)), "exchanger")
+    return markets.withColumn("side", side).where(F.col("side").isNotNull())
+
+
 def known_markets(offers: DataFrame, markets: DataFrame) -> DataFrame:
     """Offers of markets listed in ``markets``, with the market's side attached."""
     return offers.join(markets.select("market", "side"), "market", "inner")

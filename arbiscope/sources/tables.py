@@ -81,6 +81,32 @@ BOT_MESSAGES = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+# Listings of all markets over many runs, with the price as the market shows it.
+TRACKED_OFFERS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("idx", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("list_price", T.StringType()),
+    T.StructField("price", T.StringType()),
+    T.StructField("quality", T.StringType()),
+    T.StructField("url", T.StringType()),
+])
+
+TRACKED_RUNS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("run_started_at", T.TimestampType()),
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+])
+
+# Currency snapshots taken whether or not a run starts.
+FX_TICKS = T.StructType([
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("payload", T.StringType()),
+])
+
 SCHEMAS = {
     "markets": MARKETS,
     "offers": OFFERS,
@@ -90,6 +116,9 @@ SCHEMAS = {
     "fx_payloads": FX_PAYLOADS,
     "run_manifests": RUN_MANIFESTS,
     "bot_messages": BOT_MESSAGES,
+    "tracked_offers": TRACKED_OFFERS,
+    "tracked_runs": TRACKED_RUNS,
+    "fx_ticks": FX_TICKS,
 }
 
 
