@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -99,16 +99,29 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of the whole text; none for null and empty texts."""
-        pieces = self._pieces(text or "")
-        new = set(pieces).difference(self._known)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each whole text, in order; none for null and empty texts.
+
+        New pieces of several texts are learned together, which costs less than text by text.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(self._pieces(text or ""))
+            size += len(text or "")
+            if size >= BATCH_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
+        pieces = set().union(*group)
+        new = pieces.difference(self._known)
         if new:
             if len(self._known) + len(new) > REMEMBERED:
                 self._known.clear()
-                new = set(pieces)
+                new = pieces
             self._learn(new)
-        return b"".join(map(self._known.__getitem__, pieces))
+        return [b"".join(map(self._known.__getitem__, x)) for x in group]
 
 
 @functools.lru_cache(maxsize=2)
@@ -161,9 +174,9 @@ def _chunk_rows(batches: Iterator[pd.DataFrame], definition: str, bits: bool) ->
                              "plane_bytes": [planes], "payload": [payload]})
 
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
+        for doc_id, ids in zip(batch["doc_id"].astype(object), encode(batch["text"])):
             doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-            parts.append(encode(text) + end)
+            parts.append(ids + end)
             size += len(parts[-1]) // 4
             if size >= CHUNK_IDS:
                 yield row()

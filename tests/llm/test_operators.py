@@ -124,7 +124,7 @@ def test_cut_texts_encode_like_whole_ones(tokenizer_file):
         text = "".join(rng.choice([" ", " ", "\n", "\t", " ", "　", "a", "Bc", "1", ".", ",", "'s", "é", "😀"])
                        for _ in range(rng.randrange(30)))
         ids = encoder._tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
+        assert np.frombuffer(b"".join(encoder.encode([text])), "<u4").tolist() == ids, repr(text)
 
 
 def test_mix_meets_targets_and_reruns_agree(spark, docs):
