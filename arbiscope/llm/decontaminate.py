@@ -1,10 +1,11 @@
 """Passages of test items inside training texts, edited copies included.
 
-Every three-word sequence of a test item is a seed. How many documents hold a
-seed is counted over the whole corpus; rare seeds say more. Where a document
-holds seeds worth a share of an item's total, the passage around them is
-aligned with the item word by word (Smith-Waterman), which scores copies with
-changed, missing or added words.
+A passage matches an item when their word-by-word alignment (Smith-Waterman)
+scores at least half the item's words; copies with changed, missing or added
+words do. Each edit costs a point and breaks at most one more pair of
+neighbouring words, so a passage shares at least as many word pairs with the
+item as its score, less one. Only stretches of text with fewer shared pairs are
+left unaligned, which loses no match, whatever else the documents hold.
 
 Items are held by every worker, in blocks of bounded size; a larger set of
 items takes more passes over the documents.
@@ -23,31 +24,51 @@ from pyspark.sql import functions as F
 
 from arbiscope.llm.hashing import ngrams, word_hashes
 
-SEED_WORDS = 3
-MIN_SHARE = 0.08
+PAIR = (0, 1)
 MIN_SCORE = 0.5
+# Fewer matching words cannot be told from ordinary text.
+MIN_WORDS = 3
+# An item is looked up by its rarest pairs, so many that every match holds this number of them.
+SURE_PAIRS = 5
 # Characters of test items held by the workers in one pass.
 BLOCK_CHARS = 20_000_000
 MATCH_TYPE = "array<struct<item_id:bigint,score:double,first_word:bigint,last_word:bigint>>"
 
 
 class Items(NamedTuple):
-    """A block of test items; ``of`` and ``key`` list each item's distinct seeds, ordered by key."""
+    """A block of test items.
+
+    ``of`` and ``key`` list the distinct word pairs each item is looked up by,
+    ordered by key; a text without ``needs`` of them cannot match the item.
+    """
 
     ids: list[int | None]
     words: list[np.ndarray]
+    needs: np.ndarray
     of: np.ndarray
     key: np.ndarray
-    worth: np.ndarray
+
+
+def least_score(item: np.ndarray) -> int:
+    """The lowest alignment score that counts as a match."""
+    return max(MIN_WORDS, int(np.ceil(MIN_SCORE * len(item))))
 
 
 def _block(rows: list) -> Items:
     words = [word_hashes(r["text"]) for r in rows]
-    seeds = [np.unique(ngrams(w, tuple(range(SEED_WORDS)))) for w in words]
-    key = np.concatenate([np.empty(0, np.uint64), *seeds])
-    of = np.repeat(np.arange(len(rows)), [len(s) for s in seeds])
+    pairs = [np.unique(ngrams(w, PAIR)) for w in words]
+    known, held = np.unique(np.concatenate([np.empty(0, np.uint64), *pairs]), return_counts=True)
+    needs = np.empty(len(rows), dtype=np.int64)
+    for k, (item, found) in enumerate(zip(words, pairs)):
+        # So many of the item's pairs may be missing from a match.
+        spare = max(len(item) - 1, 0) - (least_score(item) - 1)
+        rarest = np.argsort(held[np.searchsorted(known, found)], kind="stable")
+        pairs[k] = found[rarest[:spare + SURE_PAIRS]]
+        needs[k] = max(len(pairs[k]) - spare, 1)
+    key = np.concatenate([np.empty(0, np.uint64), *pairs])
+    of = np.repeat(np.arange(len(rows)), [len(p) for p in pairs])
     order = np.argsort(key, kind="stable")
-    return Items([r["item_id"] for r in rows], words, of[order], key[order], np.ones(len(key)))
+    return Items([r["item_id"] for r in rows], words, needs, of[order], key[order])
 
 
 def _marks(items: Items) -> np.ndarray:
@@ -56,13 +77,28 @@ def _marks(items: Items) -> np.ndarray:
     return marks
 
 
-def _seeds_in(items: Items, marks: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in a text that start a seed, and the seed hashes there."""
-    grams = ngrams(words, tuple(range(SEED_WORDS)))
-    at = np.flatnonzero(marks[grams >> np.uint64(44)])
-    place = np.minimum(np.searchsorted(items.key, grams[at]), max(len(items.key) - 1, 0))
-    at = at[items.key[place] == grams[at]] if len(items.key) else at[:0]
-    return at, grams[at]
+def _candidates(items: Items, marks: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Places of the items that a text with these word pairs may match."""
+    pairs = np.unique(pairs[marks[pairs >> np.uint64(44)]])
+    low, high = np.searchsorted(items.key, pairs), np.searchsorted(items.key, pairs, side="right")
+    sizes = high - low
+    rows = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+    return np.flatnonzero(np.bincount(items.of[rows], minlength=len(items.ids)) >= items.needs)
+
+
+def _stretches(item: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches of a text, as (start, stop) in words, that together hold every match of an item."""
+    shared = np.flatnonzero(np.isin(pairs, ngrams(item, PAIR)))
+    need = least_score(item) - 1
+    # A match is no longer than this: each added word costs a point.
+    longest = 2 * len(item) - least_score(item)
+    first, last = shared[:max(len(shared) - need + 1, 0)], shared[need - 1:]
+    dense = last - first < longest
+    first, last = first[dense], last[dense]
+    if len(first):
+        cuts = np.flatnonzero(np.diff(first) > longest) + 1
+        for start, stop in zip(first[np.append(0, cuts)], last[np.append(cuts, len(first)) - 1]):
+            yield max(0, int(start) - longest), int(stop) + longest + len(PAIR)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -82,60 +118,28 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 def matches(items: Items, marks: np.ndarray, text: str | None) -> list[tuple]:
     """(item_id, score, first_word, last_word) of the best passage for every item found in a text."""
     words = word_hashes(text)
-    at, keys = _seeds_in(items, marks, words)
-    if not len(at):
-        return []
-    low, high = np.searchsorted(items.key, keys), np.searchsorted(items.key, keys, side="right")
-    rows = np.repeat(low, high - low) + np.concatenate([np.arange(n) for n in high - low])
-    at = np.repeat(at, high - low)
-    seen = np.unique(rows)
-    total = np.bincount(items.of, items.worth, len(items.ids))
-    share = np.bincount(items.of[seen], items.worth[seen], len(items.ids)) / np.maximum(total, 1e-9)
+    pairs = ngrams(words, PAIR)
     found = []
-    for k in np.flatnonzero(share >= MIN_SHARE):
-        item, places = items.words[k], np.unique(at[items.of[rows] == k])
-        best = (0.0, 0, 0)
-        # Seeds closer than the item's length may belong to one passage.
-        for near in np.split(places, np.flatnonzero(np.diff(places) > len(item)) + 1):
-            start = max(0, int(near[0]) - len(item))
-            passage = words[start:int(near[-1]) + SEED_WORDS + len(item)]
+    for k in _candidates(items, marks, pairs):
+        item, best = items.words[k], (0.0, 0, 0)
+        for start, stop in _stretches(item, pairs):
+            passage = words[start:stop]
             score, end = align(item, passage)
             if score > best[0]:
                 length = align(item[::-1], passage[:end][::-1])[1]
                 best = (score, start + end - length, start + end - 1)
-        if best[0] >= MIN_SCORE * len(item):
+        if best[0] >= least_score(item):
             found.append((items.ids[k], best[0] / len(item), best[1], best[2]))
     return found
 
 
-def _count_seeds(docs: DataFrame, items: Items) -> Items:
-    """Weigh each seed by how rare it is among all documents."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks, texts = _marks(items), 0
-        keys, counts = np.unique(items.key), np.zeros(len(np.unique(items.key)), dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                texts += 1
-                counts[np.searchsorted(keys, np.unique(_seeds_in(items, marks, word_hashes(text))[1]))] += 1
-        held = np.flatnonzero(counts)
-        yield pd.DataFrame({"place": np.append(held, -1), "n": np.append(counts[held], texts)})
-
-    # At most one row per seed comes back, and the seeds of a block are bounded.
-    rows = docs.mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    n = dict(zip(rows["place"], rows["n"]))
-    place = np.unique(items.key, return_inverse=True)[1]
-    held = np.array([n.get(int(p), 0) for p in place], dtype=float)
-    return items._replace(worth=np.log2(1 + (n.get(-1, 0) + 1) / (held + 1)))
-
-
-def item_blocks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> list[Items]:
-    """Test items in blocks of bounded size, their seeds weighed over all of ``docs``."""
+def item_blocks(benchmark: DataFrame) -> list[Items]:
+    """Test items in blocks of bounded size."""
     known = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
     size = known.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_CHARS)
-    texts = docs.select(F.col(f"`{text_col}`").alias("text"))
     parts = (known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k) for k in range(blocks))
-    return [_count_seeds(texts, _block(part.distinct().orderBy("item_id", "text").collect())) for part in parts]
+    return [_block(part.distinct().orderBy("item_id", "text").collect()) for part in parts]
 
 
 def matches_column(blocks: list[Items], text: Column) -> Column:
@@ -161,5 +165,5 @@ def matches_column(blocks: list[Items], text: Column) -> Column:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word) for every test item found in a document."""
-    found = matches_column(item_blocks(docs, benchmark), F.col("text"))
+    found = matches_column(item_blocks(benchmark), F.col("text"))
     return docs.select("doc_id", found.alias("found")).select("doc_id", F.inline("found"))

@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_root: str) -> Da
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Documents that hold no passage of a test item."""
-    blocks = decontaminate.item_blocks(docs, read_table(spark, data_root, "benchmark"))
+    blocks = decontaminate.item_blocks(read_table(spark, data_root, "benchmark"))
     return docs.where(F.size(decontaminate.matches_column(blocks, F.col("text"))) == 0)
 
 

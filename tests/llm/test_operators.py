@@ -156,6 +156,38 @@ def test_decontamination_finds_edited_copies(spark):
     assert (got[1, 7].score, got[1, 7].first_word, got[1, 7].last_word) == (1.0, 500, 539)
 
 
+def test_decontamination_finds_widely_copied_edits(spark):
+    """Made-up copies in a third of all documents, with every fourth word changed or a word put in after every second."""
+    rng = random.Random(7)
+    item = sentence(rng, 40).split()
+    changed = " ".join("other" if k % 4 == 3 else w for k, w in enumerate(item))
+    widened = " ".join(w + " other" * (k % 2) for k, w in enumerate(item))
+    rows = [(k, sentence(rng, 30) + [f" {changed} ", f" {widened} ", " ", " ", " ", " "][k % 6] + sentence(rng, 30))
+            for k in range(900)]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [k for k in range(900) if k % 6 < 2]
+
+
+def test_decontamination_finds_all_that_the_alignment_accepts():
+    """Made-up edits of items from many to few, in texts of few different words."""
+    rng = random.Random(8)
+    outcomes = set()
+    for _ in range(1500):
+        words = WORDS[:rng.choice([3, 20, 300])]
+        item = [rng.choice(words) for _ in range(rng.randrange(1, 30))]
+        edits, copy = rng.random() * 0.7, []
+        for word in item:
+            copy += rng.choice([["x"], [], [word, "x"]]) if rng.random() < edits else [word]
+        text = [*rng.choices(words, k=rng.randrange(40)), *copy, *rng.choices(words, k=rng.randrange(40))]
+        block = decontaminate._block([{"item_id": 1, "text": " ".join(item)}])
+        best = decontaminate.align(block.words[0], decontaminate.word_hashes(" ".join(text)))[0]
+        found = decontaminate.matches(block, decontaminate._marks(block), " ".join(text))
+        assert [m[1] for m in found] == ([best / len(item)] if best >= max(3, len(item) / 2) else [])
+        outcomes.add(bool(found))
+    assert outcomes == {True, False}
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = np.random.default_rng(5)
     for _ in range(50):
