@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from arbiscope.llm import (
     decontaminate,
+    dom,
     exact_dedup,
     main_text,
     mixing,
@@ -238,6 +239,22 @@ def test_main_text_of_unseen_layouts():
     assert main_text.extract(None, model) == main_text.extract("<p", model) == ""
 
 
+@pytest.mark.parametrize("html, seen", [
+    ("<head><title>T</title><style>p {}</style><body><article><header><h1>A</h1></header><p>B</article>", "A|B"),
+    ("<head><title>T</title><meta charset=utf-8><article><header>A</header>B</article>", "A|B"),
+    ("<head><script>x</head><body><p>A", "A"),
+    ("<p>So <math><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>T</annotation></math> holds.",
+     "So a = 1 2 holds."),
+    ("<p>A <math><mi>x</mi><p>B", "A x|B"),
+    ("<p>A<svg><path d='M0'><text>T</text><p>B<svg><g/></svg><div>C", "A|B|C"),
+    ("<div>A<svg><path d='M0'></div>B", "A|B"),
+    ("<svg><a><title>T</title></a><svg></svg><foreignObject><p>T</p></foreignObject><text>T</text></svg>A", "A"),
+    ("<p>A<canvas><p>B<script>x</scripts><p>T", "A|B"),
+])
+def test_visible_text_of_pages_without_all_end_tags(html, seen):
+    assert "|".join(text for _, text in dom.read_page(html)[1]) == seen
+
+
 def test_warc_records_refer_to_their_response(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>Hi &lt;3<script>x</script><p>there"
     rows = [("<urn:uuid:1>", "http://a.org/", "2026-01-01T00:00:00Z", {"WARC-Payload-Digest": "sha1:ABC"}, bytearray(block)),
