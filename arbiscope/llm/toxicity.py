@@ -28,11 +28,12 @@ _COUNTER_BITS = 26
 
 
 class Model(NamedTuple):
-    """Sorted feature hashes, their weights, and the bias."""
+    """Sorted feature hashes, their weights, the bias, and whether any labelled text was learned from."""
 
     keys: np.ndarray
     weights: np.ndarray
     bias: float
+    fitted: bool = True
 
 
 def features(text: str | None) -> np.ndarray:
@@ -81,6 +82,8 @@ def _fit_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             labels.append(label)
             places = np.unique(slot(texts[-1]))
             seen[places] = np.minimum(seen[places], MIN_TEXTS - 1) + 1
+    if not texts:
+        return
     texts = [x[seen[slot(x)] >= MIN_TEXTS] for x in texts]
     model = fit(texts, np.array(labels, dtype=float))
     yield pd.DataFrame({"key": np.append(model.keys.view(np.int64), 0), "weight": np.append(model.weights, model.bias),
@@ -90,15 +93,16 @@ def _fit_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = TRAIN_ROWS) -> Model:
     """Fit on a sample of about ``max_rows`` labelled documents, in one task.
 
-    Without any labelled row the model is empty and scores 0.5.
+    Without any labelled row the model is empty, not ``fitted``, and scores 0.5.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
     rows = sample.coalesce(1).mapInPandas(_fit_task, "key long, weight double, is_bias boolean").toPandas()
+    fitted = len(rows) > 0
     bias = float(rows.loc[rows["is_bias"], "weight"].sum())
     rows = rows[~rows["is_bias"]]
     keys = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return Model(keys[order], rows["weight"].to_numpy(float)[order], bias)
+    return Model(keys[order], rows["weight"].to_numpy(float)[order], bias, fitted)
 
 
 def score(model: Model, text: str | None, marks: np.ndarray) -> float:

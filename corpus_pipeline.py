@@ -16,8 +16,10 @@ TOXIC_FROM = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; all of them if no labelled document was there to learn from."""
     model = toxicity.train(read_table(spark, data_root, "documents"), read_table(spark, data_root, "labels"))
+    if not model.fitted:
+        return docs
     return docs.where(toxicity.score_column(model, F.col("text")) < TOXIC_FROM)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from arbiscope.llm import (
     decontaminate,
     dom,
@@ -216,6 +217,14 @@ def test_classifiers_learn_and_score_odd_texts(spark):
     assert all(0 <= r.s <= 1 for r in [*toxic.collect(), *good.collect()])
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(10 ** 6, 1)]])
+def test_without_usable_labels_no_document_is_toxic(spark, docs, labels):
+    root = fresh_dir(spark, "unlabelled")
+    docs.write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{root}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, root).count() == docs.count()
+
+
 def test_url_verdicts(spark):
     pages = spark.createDataFrame([
         ("http://WWW.Example.com/en/1?x", "keep"), ("http://example.com/en", "keep"), ("ftp://bad.org:80/a/#t", "keep"),
