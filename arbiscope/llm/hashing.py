@@ -31,13 +31,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _segments(data: bytes):
+def _segments(data: bytes, word_bytes: np.ndarray):
     """Cut at non-word bytes; a word longer than a segment is cut inside."""
     start = 0
     while start < len(data):
         end = min(start + SEGMENT_BYTES, len(data))
         if end < len(data):
-            tail = WORD_BYTES[np.frombuffer(data, np.uint8, end - start, start)]
+            tail = word_bytes[np.frombuffer(data, np.uint8, end - start, start)]
             gaps = np.flatnonzero(~tail)
             if len(gaps):
                 end = start + int(gaps[-1]) + 1
@@ -45,17 +45,21 @@ def _segments(data: bytes):
         start = end
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, word_bytes: np.ndarray = WORD_BYTES) -> np.ndarray:
     """One 64-bit hash per word, in text order.
 
-    Words are runs of letters and digits; A-Z count as a-z, and punctuation
-    only separates. Null and empty texts have no words.
+    Words are runs of ``word_bytes``, letters and digits unless told otherwise;
+    A-Z count as a-z. Null and empty texts have no words.
     """
-    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    return byte_word_hashes((text or "").encode("utf-8", "surrogatepass").lower(), word_bytes)
+
+
+def byte_word_hashes(data: bytes, word_bytes: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per run of ``word_bytes``, in order; case counts."""
     up, down = _powers()
     found = []
-    for part in _segments(data):
-        inside = np.concatenate(([False], WORD_BYTES[part], [False]))
+    for part in _segments(data, word_bytes):
+        inside = np.concatenate(([False], word_bytes[part], [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)

@@ -14,6 +14,7 @@ from arbiscope.llm import (
     mixing,
     quality,
     sampling,
+    shingle_join,
     simhash,
     token_store,
     toxicity,
@@ -28,6 +29,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", simhash.fingerprint_hex(F.col("print")).alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of documents that share most of its word shingles."""
+    return shingle_join.similar_documents(read_table(spark, root, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the equal document that stays in its place."""
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
