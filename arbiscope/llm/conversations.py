@@ -16,6 +16,7 @@ short however long a conversation is.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -43,6 +44,29 @@ RESULT = ("conv_id long, gaps long, blank long, duplicate long, truncated long,
           "cost long, audit string, repaired_sha256 string")
 
 
+@functools.cache
+def _moves(state: int, role: str, unwanted: bool, truncated: bool) -> list[tuple[int, int, int, int]]:
+    """What can be done about the next turn: new state, cost, letters as digits and their number.
+
+    Turns may be inserted before it. An unwanted turn can only be deleted.
+    """
+    moves = []
+    left = LEFT_TRUNCATED if truncated else 0
+    for now, count in INSERTED[state]:
+        edits = [(now, DELETE, _DELETE)]
+        if not unwanted:
+            edits.append((AFTER[NEXT_ROLE[now]], REROLE + left, _REROLE))
+            if role == NEXT_ROLE[now] or (role == "s" and now == NOTHING):
+                edits.append((AFTER[role], KEEP + left, _KEEP))
+        for new, cost, letter in edits:
+            moves.append((new, INSERT * count + cost, _digits([_INSERT] * count + [letter]), count + 1))
+    return moves
+
+
+def _digits(letters: list[int]) -> int:
+    return functools.reduce(lambda number, letter: number << DIGIT_BITS | letter, letters, 0)
+
+
 class _Search:
     """Shortest path over the turns of one conversation.
 
@@ -57,33 +81,14 @@ class _Search:
         self.chars = 0
         self.bits = DIGIT_BITS * (3 * CHUNK_TURNS + 3)
 
-    def _edit(self, path, cost: int, *letters: int):
-        weight, used, start = path
-        weight += cost << self.bits
-        for letter in letters:
-            used += 1
-            weight += letter << (self.bits - DIGIT_BITS * used)
-        return weight, used, start
-
     def add(self, role: str, text: str, unwanted: bool, truncated: bool) -> None:
-        """Extend every path by one turn; turns that are unwanted can only be deleted."""
+        """Extend every path by one turn and keep the best for each state."""
         found: dict[int, tuple] = {}
-
-        def offer(state, path):
-            if state not in found or path < found[state]:
-                found[state] = path
-
-        left = LEFT_TRUNCATED if truncated else 0
-        for state, path in self.paths.items():
-            for now, count in INSERTED[state]:
-                at = self._edit(path, INSERT * count, *[_INSERT] * count)
-                offer(now, self._edit(at, DELETE, _DELETE))
-                if unwanted:
-                    continue
-                wanted = NEXT_ROLE[now]
-                offer(AFTER[wanted], self._edit(at, REROLE + left, _REROLE))
-                if role[:1] == wanted or (role[:1] == "s" and now == NOTHING):
-                    offer(AFTER[role[0]], self._edit(at, KEEP + left, _KEEP))
+        for state, (weight, used, start) in self.paths.items():
+            for new, cost, digits, count in _moves(state, role[:1], unwanted, truncated):
+                better = weight + (cost << self.bits) + (digits << (self.bits - DIGIT_BITS * (used + count)))
+                if new not in found or better < found[new][0]:
+                    found[new] = better, used + count, start
         self.paths = found
         self.turns.append((role, text))
         self.chars += len(text)
@@ -127,8 +132,9 @@ class _Search:
 
     def finish(self) -> tuple[int, str, str]:
         """(cost, letters, hash of the repaired text) of the best complete path."""
-        best = min(self._edit(path, INSERT * count, *[_INSERT] * count)
-                   for state, path in self.paths.items() for now, count in INSERTED[state]
+        best = min((weight + (INSERT * count << self.bits)
+                    + (_digits([_INSERT] * count) << (self.bits - DIGIT_BITS * (used + count))), used + count, start)
+                   for state, (weight, used, start) in self.paths.items() for now, count in INSERTED[state]
                    if now in (NOTHING, ASSISTANT))
         link, digest = self._replay(best)
         parts = []

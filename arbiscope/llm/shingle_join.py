@@ -151,10 +151,9 @@ def _segments(order: GlobalOrder) -> Callable:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sets that first agree at ``at`` and ``other_at`` can be similar: all shingles before differ."""
-    both = F.col("size") + F.col("other_size")
-    return ((100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
-            & ((100 + percent) * (F.col("at") + F.col("other_at")) <= (100 - percent) * both))
+    """Whether sets that first agree at ``at`` and ``other_at`` can be similar: they share none of the shingles before."""
+    most = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    return (100 + percent) * most >= percent * (F.col("size") + F.col("other_size"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, order: GlobalOrder, percent: int = PERCENT) -> DataFrame:
@@ -187,8 +186,8 @@ def similar_groups(sets: DataFrame, nodes: DataFrame, percent: int = PERCENT) ->
     shingles; the column node of ``nodes`` names one of each that are equal.
     """
     order = GlobalOrder(sets)
-    starts = materialize(sets.join(nodes, "node", "left_semi").select("node", "size", "shingles").mapInArrow(
-        _first_shingles(order, percent), "shingle long, at long, node long, size long"), "first-shingles")
+    starts = sets.join(nodes, "node", "left_semi").select("node", "size", "shingles").mapInArrow(
+        _first_shingles(order, percent), "shingle long, at long, node long, size long")
     first = F.min(F.struct("at", "size", "node")).alias("first")
     shared = starts.groupBy("shingle").agg(first, F.count("*").alias("sets")).where("sets > 1").drop("sets")
     shared = materialize(starts.join(shared, "shingle"), "shared-shingles")
@@ -200,15 +199,18 @@ def similar_groups(sets: DataFrame, nodes: DataFrame, percent: int = PERCENT) ->
 
     found = _grouped(shared.drop("first").withColumn("group", F.col("node")), "group", roots)
     found = materialize(found, "grouped-shingles")
-    apart = found.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    # Pairs inside the largest group under a shingle are never formed.
+    largest = (found.groupBy("shingle", "group").count().groupBy("shingle")
+               .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
     # Similar sizes lie in the same class or in neighbouring ones.
     size_class = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent) * 1.0001)).cast("int")
-    rest = found.join(apart.select("shingle"), "shingle", "left_semi").withColumn("size_class", size_class)
-    theirs = rest.select("shingle", F.explode(F.array(F.col("size_class"), F.col("size_class") + 1)).alias("size_class"),
-                         *[F.col(c).alias(f"other_{c}") for c in ("at", "size", "group")], F.col("node").alias("other"),
-                         F.col("size_class").alias("other_class"))
-    once = (F.col("other_class") < F.col("size_class")) | (F.col("node") < F.col("other"))
-    pairs = rest.join(theirs, ["shingle", "size_class"]).where(
+    rest = materialize(found.join(largest, "shingle").withColumn("size_class", size_class), "open-shingles")
+    minor = rest.where(F.col("group") != F.col("main")).withColumn(
+        "size_class", F.explode(F.array(*[F.col("size_class") + k for k in (-1, 0, 1)])))
+    theirs = rest.select("shingle", "size_class", F.col("node").alias("other"),
+                         *[F.col(c).alias(f"other_{c}") for c in ("at", "size", "group")])
+    once = (F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other"))
+    pairs = minor.join(theirs, ["shingle", "size_class"]).where(
         (F.col("group") != F.col("other_group")) & once & _may_link(percent)).select(
         "node", "size", "other", "other_size").distinct()
     more = similar_pairs(materialize(pairs, "pairs"), sets, order, percent)

@@ -15,11 +15,10 @@ grams are merged into pairs of words, which are then verified.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbiscope.llm.exact_dedup import LOWER, UPPER
@@ -29,18 +28,27 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 MIN_LETTERS, MIN_COUNT = 5, 3
 SHORTEST, LONGEST = 2, 8
 # The dictionary is fitted to about this many words, chosen by hash; all words are indexed.
-DICTIONARY_WORDS = 100_000
+DICTIONARY_WORDS = 200_000
 # A gram is frequent from this share of all gram places on, which bounds the dictionary.
-FREQUENT_SHARE = 1 / 50_000
+FREQUENT_SHARE = 1 / 100_000
 _START, _END = "\x02", "\x03"
 _SHORTER, _LONGER, _SAME = range(3)
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(word, n) for every run of letters in the texts, A-Z in lower case."""
-    runs = docs.select(F.explode(F.regexp_extract_all(F.col(f"`{text_col}`"), F.lit(LETTERS), 0)).alias("run"))
-    return (runs.groupBy("run").agg(F.count("*").alias("n"))
-            .groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n")))
+def lower_a_to_z(text: Column) -> Column:
+    """The text with A-Z in lower case and all other letters as they are."""
+    ascii_only = F.length(text) == F.octet_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
+def words_of(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every run of letters in the texts as a ``word``, A-Z in lower case, beside the other columns.
+
+    Null texts have no words.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "word")]
+    runs = F.explode(F.regexp_extract_all(F.col(f"`{text_col}`"), F.lit(LETTERS), 0)).alias("word")
+    return docs.select(*kept, runs).withColumn("word", lower_a_to_z(F.col("word")))
 
 
 def gram_dictionary(words: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
@@ -60,42 +68,52 @@ def gram_dictionary(words: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str,
 
 def longest_gram(letters: int) -> int:
     """Longest gram for pairs whose longer word has so many letters; short enough to leave grams untouched."""
-    return min(max(letters // 2 + 2, SHORTEST + 1), letters - 1, LONGEST)
+    return min(max(letters // 2 + 1, SHORTEST + 1), letters - 1, LONGEST)
 
 
-def decompose(word: str, frequent: dict[str, int], longest: int) -> list[str]:
-    """The gram at each letter of a word and at its start: the shortest that is not frequent."""
-    marked = _START + word + _END
-    grams = []
-    for at in range(len(marked) - 1):
+def decompose(marked: str, frequent: dict[str, int]) -> list[int]:
+    """Where the gram at each place of a marked word ends: it is the shortest that is not frequent."""
+    ends, size = [], len(marked)
+    for at in range(size - 1):
         end = at + SHORTEST
-        while end < len(marked) and end - at < longest and marked[at:end] in frequent:
+        while end < size and end - at < LONGEST and marked[at:end] in frequent:
             end += 1
-        grams.append(marked[at:end])
-    return grams
+        ends.append(end)
+    return ends
 
 
-def affected_bound(grams: list[str]) -> int:
+def affected_bound(ends: list[int]) -> int:
     """The most grams that one edit can change: those that cover one letter."""
-    ends = [at + len(g) for at, g in enumerate(grams)]
-    return max(sum(end > letter for end in ends[:letter + 1]) for letter in range(1, len(grams)))
+    most = open_grams = 0
+    closed = [0] * (ends[-1] + 1)
+    for at, end in enumerate(ends):
+        closed[end] += 1
+        open_grams += 1 - closed[at]
+        if at and open_grams > most:
+            most = open_grams
+    return most
 
 
 def index_keys(word: str, frequent: dict[str, int]) -> list[tuple[int, str]]:
     """(role, key) under which a word meets all near words.
 
-    Words of the same length agree in a gram's place too. Otherwise the longer
-    word sets the gram length for both, and repeated grams are numbered.
+    The length of the longer word sets the longest gram for both. A gram that
+    an edit leaves alone keeps its place, or is one place further on in the
+    longer word.
     """
-    keys = []
-    for longer, roles in ((len(word), (_SAME, _LONGER)), (len(word) + 1, (_SHORTER,))):
-        grams = decompose(word, frequent, longest_gram(longer))
-        first = sorted((frequent.get(g, 0), g, at) for at, g in enumerate(grams))[:affected_bound(grams) + 1]
-        for role in roles:
-            seen = Counter()
-            for _, gram, at in first:
-                seen[gram] += 1
-                keys.append((role, f"={longer} {at} {gram}" if role == _SAME else f"{longer} {seen[gram]} {gram}"))
+    marked = _START + word + _END
+    free, keys = decompose(marked, frequent), []
+    for longer in (len(word), len(word) + 1):
+        longest = longest_gram(longer)
+        ends = [min(end, at + longest) for at, end in enumerate(free)]
+        grams = [marked[at:end] for at, end in enumerate(ends)]
+        first = sorted([(frequent.get(g, 0), g, at) for at, g in enumerate(grams)])[:affected_bound(ends) + 1]
+        for _, gram, at in first:
+            if longer > len(word):
+                keys.append((_SHORTER, f"{longer} {at} {gram}"))
+            else:
+                keys += ((_SAME, f"={longer} {at} {gram}"), (_LONGER, f"{longer} {at} {gram}"),
+                         (_LONGER, f"{longer} {at - 1} {gram}"))
     return keys
 
 
@@ -136,19 +154,18 @@ def _roots(forms: DataFrame) -> DataFrame:
             return roots
 
 
-def word_forms(counts: DataFrame) -> DataFrame:
-    """(word, form, root, n, n_near, form_n) for every word.
+def word_forms(occurrences: DataFrame) -> DataFrame:
+    """(word, form, root, n, n_near, form_n) for every word of a table with a row per occurrence.
 
-    ``counts`` has a word and its number of occurrences n. ``n_near`` counts
-    the near words. ``form`` is the most frequent of them (of ties the first in
-    code-point order) if it occurs at least twice as often as the word, else
-    null; ``root`` is reached by following forms. Words with fewer than
-    MIN_LETTERS letters or MIN_COUNT occurrences, and null words, are left out
-    everywhere. Rows of a repeated word are added up. An empty table gives an
-    empty result.
+    ``n`` counts a word's rows and ``n_near`` the near words. ``form`` is the
+    most frequent near word (of ties the first in code-point order) if it
+    occurs at least twice as often as the word, else null; ``root`` is reached
+    by following forms. Words with fewer than MIN_LETTERS letters or MIN_COUNT
+    occurrences, and null words, are left out everywhere. Columns other than
+    ``word`` are not read. An empty table gives an empty result.
     """
-    words = materialize(counts.where(F.length("word") >= MIN_LETTERS).groupBy("word").agg(F.sum("n").alias("n"))
-                        .where(F.col("n") >= MIN_COUNT), "words")
+    words = materialize(occurrences.where(F.length("word") >= MIN_LETTERS).groupBy("word").agg(
+        F.count("*").alias("n")).where(F.col("n") >= MIN_COUNT), "words")
     pairs = materialize(near_pairs(words), "near-words")
     both = pairs.union(pairs.select("other", "word"))
     best = F.min(F.struct((-F.col("n")).alias("minus_n"), F.col("other"))).alias("best")
@@ -162,8 +179,3 @@ def word_forms(counts: DataFrame) -> DataFrame:
     roots = _roots(found.where("form IS NOT NULL").select("word", "form"))
     return found.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def spelling_variants(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word_forms`` of all words in the texts of ``docs``; null texts have none, other columns are not read."""
-    return word_forms(count_words(docs, text_col))

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from arbiscope.llm import spelling
 
 
@@ -43,7 +45,8 @@ def test_forms_equal_all_pairs(spark):
             at = rng.randrange(len(word))
             word = word[:at] + rng.choice(["", "a", "x" + word[at:at + 1]]) + word[at + 1:]
     rows = [*counts.items(), ("abcde", 2), ("abcde", 2), ("abcd", 9), (None, 5)]
-    found = spelling.word_forms(spark.createDataFrame(rows, "word string, n long"))
+    repeated = spark.createDataFrame(rows, "word string, n int").withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    found = spelling.word_forms(repeated)
     kept = {w: n for w, n in {**counts, "abcde": 4}.items() if len(w) >= 5 and n >= 3}
     assert {tuple(r) for r in found.collect()} == expected(kept)
 
@@ -67,7 +70,9 @@ def test_grams_outside_an_edit_stay():
 
 
 def test_words_of_odd_texts(spark):
-    texts = spark.createDataFrame([("Ça Va ça va",), (None,), ("",), ("a1b ÉÉ-éé",)], "text string")
-    assert {tuple(r) for r in spelling.count_words(texts).collect()} == {
-        ("Ça", 1), ("ça", 1), ("va", 2), ("a", 1), ("b", 1), ("ÉÉ", 1), ("éé", 1)}
-    assert spelling.spelling_variants(texts).count() == spelling.spelling_variants(texts.where("false")).count() == 0
+    texts = spark.createDataFrame([(1, "Ça Va ça va", "x"), (2, None, "x"), (3, "", "x"), (4, "a1b ÉÉ-éé", "x")],
+                                  "doc_id long, text string, word string")
+    found = spelling.words_of(texts)
+    assert sorted(map(tuple, found.collect())) == sorted([
+        (1, "Ça"), (1, "va"), (1, "ça"), (1, "va"), (4, "a"), (4, "b"), (4, "ÉÉ"), (4, "éé")])
+    assert spelling.word_forms(found).count() == spelling.word_forms(found.where("false")).count() == 0
