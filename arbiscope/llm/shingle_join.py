@@ -179,25 +179,29 @@ def _grouped(nodes: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("root", column)).select(nodes.columns)
 
 
-def similar_groups(sets: DataFrame, nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_groups(sets: DataFrame, copies: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(node, root) for every set that is similar to another; root is the lowest node reachable.
 
     ``sets`` is a saved table of non-empty sets with columns node, size and
-    shingles; the column node of ``nodes`` names one of each that are equal.
+    shingles. ``copies`` has the node of every set that equals an earlier one,
+    and that one's as ``original``, which stands for both. Only single shingles
+    are shuffled here, never whole sets.
     """
     order = GlobalOrder(sets)
-    starts = sets.join(nodes, "node", "left_semi").select("node", "size", "shingles").mapInArrow(
+    starts = sets.select("node", "size", "shingles").mapInArrow(
         _first_shingles(order, percent), "shingle long, at long, node long, size long")
-    first = F.min(F.struct("at", "size", "node")).alias("first")
-    shared = starts.groupBy("shingle").agg(first, F.count("*").alias("sets")).where("sets > 1").drop("sets")
-    shared = materialize(starts.join(shared, "shingle"), "shared-shingles")
-
-    stars = shared.withColumns({"other": F.col("first.node"), "other_size": F.col("first.size"),
-                                "other_at": F.col("first.at")}).where(
+    several = starts.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = starts.join(several.select("shingle"), "shingle").join(copies, "node", "left").select(
+        "shingle", "at", F.coalesce("original", "node").alias("node"), "size").distinct()
+    shared = materialize(shared, "shared-shingles")
+
+    first = shared.groupBy("shingle").agg(F.min(F.struct("at", "size", "node")).alias("first"))
+    stars = shared.join(first, "shingle").withColumns({
+        "other": F.col("first.node"), "other_size": F.col("first.size"), "other_at": F.col("first.at")}).where(
         (F.col("node") != F.col("other")) & _may_link(percent)).select("node", "size", "other", "other_size").distinct()
     roots = connected_components(similar_pairs(materialize(stars, "star-pairs"), sets, order, percent))
 
-    found = _grouped(shared.drop("first").withColumn("group", F.col("node")), "group", roots)
+    found = _grouped(shared.withColumn("group", F.col("node")), "group", roots)
     found = materialize(found, "grouped-shingles")
     # Pairs inside the largest group under a shingle are never formed.
     largest = (found.groupBy("shingle", "group").count().groupBy("shingle")
@@ -236,7 +240,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = found.select("doc_id", F.col("size").alias("n_shingles"), "set_key")
     filled = found.where("size > 0").withColumnRenamed("row", "node")
     keys = materialize(filled.groupBy("set_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("low")), "set-keys")
-    roots = similar_groups(filled, keys.select("node"), percent)
+    copies = filled.select("node", "set_key").join(keys.select("set_key", F.col("node").alias("original")), "set_key").where(
+        "node != original").select("node", "original")
+    roots = similar_groups(filled, copies, percent)
     labels = keys.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     names = labels.groupBy("group").agg(F.min("low").alias("component_id"))
     named = labels.join(names, "group").select("set_key", "component_id")
