@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The white-space characters of Python's str.isspace: tab, line feed, vertical
 # tab, form feed, carriage return, the four information separators, space,
@@ -55,3 +56,13 @@ def strip_wear_label(col: Column) -> Column:
 def absolute_url(prefix: Column, href: Column) -> Column:
     """Site prefix followed directly by the link; no slash added or removed."""
     return F.concat(F.coalesce(prefix, F.lit("")), href)
+
+
+def whole_json(text: Column, schema: T.DataType) -> Column:
+    """The JSON value that is the whole text; null if anything follows it.
+
+    A field put behind the text can only be read when the text ends with its value.
+    """
+    framed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')),
+                         T.StructType([T.StructField("value", schema), T.StructField("end", T.IntegerType())]))
+    return F.when(framed["end"] == 1, framed["value"])

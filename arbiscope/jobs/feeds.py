@@ -113,10 +113,14 @@ def price_from_minor_units(spark: SparkSession, root: str) -> DataFrame:
 
 # JSON feeds ----------------------------------------------------------------
 
+def _elements(t: Tables, feeds=(J.INVENTORY, J.ENVELOPE)) -> DataFrame:
+    """The numbered elements of the JSON pages, each page read once."""
+    return J.number_elements(store.saved_once(J.page_elements(t.feed_payloads, t.markets, feeds), "page-elements"))
+
+
 def _json_listings(t: Tables, feeds) -> DataFrame:
-    pages = J.counted_pages(t.feed_payloads, t.markets, feeds)
-    fields = J.element_fields(J.number_elements(pages))
-    return J.feed_listings(fields, run_rates_of(t))
+    elements = _elements(t, feeds)
+    return J.feed_listings(elements, FX.known_rates(t.fx_payloads))
 
 
 def scan_json_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -132,17 +136,15 @@ def scan_json_envelope(spark: SparkSession, root: str) -> DataFrame:
 def number_rows(spark: SparkSession, root: str) -> DataFrame:
     """Zero-based position of every JSON element in its page and in its run and market."""
     t = Tables(spark, root)
-    pages = J.counted_pages(t.feed_payloads, t.markets)
-    return J.number_elements(pages).select("run_id", "market", "page_no", "pos", "idx")
+    return _elements(t).select("run_id", "market", "page_no", "pos", "idx")
 
 
 def price_with_fee_and_fx(spark: SparkSession, root: str) -> DataFrame:
     """JSON dollar prices converted to rubles with the fee added."""
     t = Tables(spark, root)
-    pages = J.counted_pages(t.feed_payloads, t.markets)
-    fields = J.element_fields(J.number_elements(pages))
-    rows = fields.withColumn("usd", J.element_price()).where(F.col("usd").isNotNull()).join(
-        run_rates_of(t), "run_id", "left")
+    elements = _elements(t)
+    rows = elements.withColumn("usd", J.element_price()).where(F.col("usd").isNotNull()).join(
+        FX.known_rates(t.fx_payloads), "run_id", "left")
     rate = F.when(F.col("currency") == "RUB", F.lit(1.0)).otherwise(F.coalesce(F.col("rate"), F.lit(1.0)))
     return rows.select("run_id", "market", "idx", "usd",
                        fee_and_fx(F.col("usd"), fee_fraction(F.col("fee_pct")), rate).alias("rub"))
@@ -150,15 +152,15 @@ def price_with_fee_and_fx(spark: SparkSession, root: str) -> DataFrame:
 
 # HTML feed -----------------------------------------------------------------
 
-def _cards(spark, root) -> DataFrame:
-    t = Tables(spark, root)
-    return H.cards(t.shop_pages, t.markets)
+def _cards(t: Tables) -> DataFrame:
+    """The numbered cards of the HTML pages, each page read once."""
+    return H.number_cards(store.saved_once(H.page_cards(t.shop_pages), "page-cards"), t.markets)
 
 
 def extract_html_listings(spark: SparkSession, root: str) -> DataFrame:
     """One listing per card of the stored HTML pages."""
     t = Tables(spark, root)
-    rows = H.html_listings(H.cards(t.shop_pages, t.markets), run_rates_of(t))
+    rows = H.html_listings(_cards(t), FX.known_rates(t.fx_payloads))
     return rows.select(*LISTING_OUT, "name_origin", "wear")
 
 
@@ -168,7 +170,7 @@ def _text(col):
 
 def parse_money(spark: SparkSession, root: str) -> DataFrame:
     """Price and suggested price of each card in dollars."""
-    c = _cards(spark, root)
+    c = _cards(Tables(spark, root))
     return c.select("run_id", "market", "idx",
                     _text(F.col("price_raw")).alias("price_text"),
                     _text(F.col("suggested_raw")).alias("suggested_text"),
@@ -178,41 +180,41 @@ def parse_money(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_label(spark: SparkSession, root: str) -> DataFrame:
     """Each card's discount against its suggested price as 'N% OFF'."""
-    c = _cards(spark, root)
+    c = _cards(Tables(spark, root))
     return c.select("run_id", "market", "idx",
                     discount_of(money(F.col("price_raw")), money(F.col("suggested_raw"))).alias("label"))
 
 
 def first_text_or_empty(spark: SparkSession, root: str) -> DataFrame:
     """Each card's first rarity label, stripped, or ''."""
-    c = _cards(spark, root)
+    c = _cards(Tables(spark, root))
     return c.select("run_id", "market", "idx", _text(strip(F.col("origin_raw"))).alias("origin"))
 
 
 def absolute_url(spark: SparkSession, root: str) -> DataFrame:
     """Each card's full item link."""
-    c = _cards(spark, root)
+    c = _cards(Tables(spark, root))
     url = F.when(F.col("href").isNull(), F.lit("")).otherwise(url_of(F.col("site_prefix"), F.col("href")))
     return c.select("run_id", "market", "idx", url.alias("url"))
 
 
 def strip_line_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Card names with line breaks removed."""
-    c = _cards(spark, root)
+    c = _cards(Tables(spark, root))
     return c.select("run_id", "market", "idx", F.col("name_raw"),
                     no_breaks(F.col("name_raw")).alias("name"))
 
 
 def quality_from_english(spark: SparkSession, root: str) -> DataFrame:
     """Card exterior labels mapped to codes."""
-    c = _cards(spark, root)
+    c = _cards(Tables(spark, root))
     label = _text(strip(F.col("quality_raw")))
     return c.select("run_id", "market", "idx", label.alias("label"), english_code(label).alias("code"))
 
 
 def strip_wear_label(spark: SparkSession, root: str) -> DataFrame:
     """Card wear text reduced to its value."""
-    c = _cards(spark, root)
+    c = _cards(Tables(spark, root))
     raw = _text(F.col("wear_raw"))
     return c.select("run_id", "market", "idx", raw.alias("wear_raw"), wear_value(raw).alias("wear"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,33 @@ from arbiscope.sources import dump as D
 from arbiscope.sources import fx as FX
 from arbiscope.sources import html_feed as H
 from arbiscope.sources import json_feeds as J
-from arbiscope.sources.html_cards import count_cards
-from arbiscope.sources.pages import first_copies
 
 LISTING_COLUMNS = ["run_id", "market", "idx", "name", "price", "quality", "url", "fx_missing"]
 
 
-def run_rates(fx_payloads, dump_rows, feed_payloads, shop_pages) -> DataFrame:
-    """The ruble rate of every run found in any raw table."""
-    ids = FX.all_run_ids(fx_payloads, dump_rows, feed_payloads, shop_pages)
-    return FX.run_rates(fx_payloads, ids)
+class Pages(NamedTuple):
+    """What was read from the JSON and the HTML pages, pages without elements included."""
+
+    elements: DataFrame
+    cards: DataFrame
+
+
+def read_pages(feed_payloads: DataFrame, shop_pages: DataFrame, markets: DataFrame,
+               path: str | None = None) -> Pages:
+    """Read every page once; with ``path`` the result is saved there for all later steps."""
+    found = Pages(J.page_elements(feed_payloads, markets), H.page_cards(shop_pages))
+    if path is None:
+        return found
+    # One write for both, so that their pages are read at the same time.
+    rows = found.elements.withColumn("format", F.lit("json")).unionByName(
+        found.cards.withColumn("format", F.lit("html")), allowMissingColumns=True)
+    rows.write.mode("overwrite").partitionBy("format").parquet(path)
+    saved = markets.sparkSession.read.schema(rows.schema).parquet(path)
+    return Pages(*[saved.where(F.col("format") == name).select(part.columns)
+                   for name, part in (("json", found.elements), ("html", found.cards))])
 
 
-def normalized_listings(markets: DataFrame, dump_rows: DataFrame, feed_payloads: DataFrame,
-                        shop_pages: DataFrame, fx_payloads: DataFrame,
+def normalized_listings(markets: DataFrame, dump_rows: DataFrame, pages: Pages, fx_payloads: DataFrame,
                         compat: bool = False) -> DataFrame:
     """Listings of all feeds, one row per run, market and idx, priced in rubles.
 
@@ -30,32 +45,19 @@ def normalized_listings(markets: DataFrame, dump_rows: DataFrame, feed_payloads:
     (converted at 1); the ruble dump is never converted. ``compat`` restores
     the historical fee flooring, unstripped names and blank dump quality.
     """
-    rates = run_rates(fx_payloads, dump_rows, feed_payloads, shop_pages)
+    rates = FX.known_rates(fx_payloads)
     dump = (D.scan_delimited_dump(dump_rows, markets, compat=compat)
             .withColumn("fx_missing", F.lit(False)).select(*LISTING_COLUMNS))
-    pages = J.counted_pages(feed_payloads, markets)
-    json_rows = J.feed_listings(J.element_fields(J.number_elements(pages)), rates,
-                                compat=compat).select(*LISTING_COLUMNS)
-    html_rows = H.html_listings(H.cards(shop_pages, markets), rates).select(*LISTING_COLUMNS)
+    json_rows = J.feed_listings(J.number_elements(pages.elements), rates, compat=compat).select(*LISTING_COLUMNS)
+    html_rows = H.html_listings(H.number_cards(pages.cards, markets), rates).select(*LISTING_COLUMNS)
     return dump.unionByName(json_rows).unionByName(html_rows)
 
 
-def feed_page_errors(feed_payloads: DataFrame, shop_pages: DataFrame, markets: DataFrame) -> DataFrame:
+def feed_page_errors(pages: Pages) -> DataFrame:
     """Counted pages that yield no element, with the reason.
 
     'null' (no body), 'unparseable' (JSON not of the market's shape), 'empty'
     (right shape, no elements) and 'no_cards' (HTML page without cards).
     """
-    pages = J.counted_pages(feed_payloads, markets)
-    json_errors = pages.select(
-        "run_id", "market", "page_no", "fetched_at",
-        F.when(F.col("payload").isNull(), F.lit("null"))
-        .when(F.col("elements").isNull(), F.lit("unparseable"))
-        .when(F.size("elements") == 0, F.lit("empty")).alias("reason"))
-    html = first_copies(shop_pages)
-    html_errors = count_cards(html.where(F.col("html").isNotNull())).where(F.col("cards") == 0).select(
-        "run_id", "market", "page_no", "fetched_at", F.lit("no_cards").alias("reason"))
-    html_null = html.where(F.col("html").isNull()).select(
-        "run_id", "market", "page_no", "fetched_at", F.lit("null").alias("reason"))
-    return (json_errors.where(F.col("reason").isNotNull())
-            .unionByName(html_errors).unionByName(html_null))
+    columns = ["run_id", "market", "page_no", "fetched_at", "reason"]
+    return pages.elements.select(*columns).union(pages.cards.select(*columns)).where(F.col("reason").isNotNull())

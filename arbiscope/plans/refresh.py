@@ -1,7 +1,7 @@
 """A whole refresh: raw feeds to listings, best deals, the ranked report and
 its history, with every output saved under one folder.
 
-Layout under ``out_dir``: ``listings/`` (by market and run), ``quarantine/``
+Layout under ``out_dir``: ``pages/`` (what was read from each page), ``listings/`` (by market and run), ``quarantine/``
 (pages without elements), ``routes/`` (one CSV set per route and run),
 ``reports/`` (one CSV set per run), ``history/`` and ``run_log/``.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arbiscope.functions.timefmt import elapsed_seconds, format_elapsed
 from arbiscope.operators.best_deal import best_deals
 from arbiscope.operators.report import REPORT_COLUMNS, filter_profit_range, rank_report, union_routes
-from arbiscope.plans.normalize import feed_page_errors, normalized_listings
+from arbiscope.plans.normalize import feed_page_errors, normalized_listings, read_pages
 from arbiscope.sinks import store
 from arbiscope.sources.fx import all_run_ids
 from arbiscope.sources.listings import exchanger_markets, in_band
@@ -54,10 +54,9 @@ def refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     markets = t.markets
     listings_path = f"{out_dir}/listings"
     runs = all_run_ids(t.fx_payloads, t.dump_rows, t.feed_payloads, t.shop_pages).select("run_id")
-    store.write_listings(normalized_listings(markets, t.dump_rows, t.feed_payloads,
-                                             t.shop_pages, t.fx_payloads), listings_path, runs)
-    feed_page_errors(t.feed_payloads, t.shop_pages, markets).write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine")
+    pages = read_pages(t.feed_payloads, t.shop_pages, markets, f"{out_dir}/pages")
+    store.write_listings(normalized_listings(markets, t.dump_rows, pages, t.fx_payloads), listings_path, runs)
+    feed_page_errors(pages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     listings = store.read_listings(spark, listings_path)
     deals, _ = report_from_listings(listings, markets)
     # The deals are computed once: saved per route, then ranked from the saved set.

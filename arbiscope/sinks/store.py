@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arbiscope.session import fresh_dir
+
 LISTINGS_SCHEMA = T.StructType([
     T.StructField("idx", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -105,6 +107,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def saved_once(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, computed once, saved in the shared work folder and read back for every later use."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str, options=None):
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**(options or {})).partitionBy(*partition_cols).format(fmt).save(path))

@@ -12,7 +12,7 @@ is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,8 @@ from arbiscope.functions import (
     price_with_fee_and_fx,
     strip,
 )
-from arbiscope.sources.pages import PAGE_KEY, first_copies
+from arbiscope.functions.text import whole_json
+from arbiscope.sources.pages import PAGE_KEY, numbered, of_first_copies
 
 INVENTORY = "json_inventory"
 ENVELOPE = "json_envelope"
@@ -33,22 +34,13 @@ ELEMENTS = T.ArrayType(T.StringType())
 ENVELOPE_SCHEMA = T.StructType([T.StructField("items", ELEMENTS)])
 # What only a JSON number, boolean, object or array can look like once read as text.
 MAYBE_NOT_TEXT = r"^(-?[0-9]|[\[{]|true$|false$)"
-INVENTORY_ITEM = T.StructType([T.StructField(k, T.StringType()) for k in ("m", "h", "e", "p", "f", "id")])
-ENVELOPE_ITEM = T.StructType([T.StructField(k, T.StringType())
-                              for k in ("shortName", "exterior", "price", "floatMax")])
+# The keys of both feeds' elements.
+ITEM = T.StructType([T.StructField(k, T.StringType()) for k in ("m", "h", "e", "p", "shortName", "exterior", "price")])
 # The price keys read as numbers: a JSON number parses, a JSON string does not
 # (it comes back null), which tells numbers from numeric text.
 PRICE_NUMBERS = T.StructType([T.StructField("p", T.DoubleType()), T.StructField("price", T.DoubleType())])
 
 
-def _whole(payload, schema):
-    """The payload's value; null if any text follows it. A field put behind the
-    payload can only be read when the payload ends with its value."""
-    framed = F.from_json(F.concat(F.lit('{"page":'), payload, F.lit(',"end":1}')),
-                         T.StructType([T.StructField("page", schema), T.StructField("end", T.IntegerType())]))
-    return F.when(framed["end"] == 1, framed["page"])
-
-
 def _text(value, key):
     """``value``, the text read for ``key`` of an element, if it is a JSON string there."""
     found = F.try_variant_get(F.try_parse_json(F.col("element")), f"$.{key}", "variant")
@@ -58,61 +50,47 @@ def _text(value, key):
 def _elements(payload, feed):
     """The page's elements as raw JSON strings, or null when the page does not
     have its feed's shape (an array, or an object whose 'items' is an array)."""
-    as_array = F.when(payload.rlike(r"^\s*\["), _whole(payload, ELEMENTS))
-    as_envelope = F.when(payload.rlike(r"^\s*\{"), _whole(payload, ENVELOPE_SCHEMA)["items"])
+    as_array = F.when(payload.rlike(r"^\s*\["), whole_json(payload, ELEMENTS))
+    as_envelope = F.when(payload.rlike(r"^\s*\{"), whole_json(payload, ENVELOPE_SCHEMA)["items"])
     return F.when(feed == INVENTORY, as_array).when(feed == ENVELOPE, as_envelope)
 
 
-def counted_pages(feed_payloads: DataFrame, markets: DataFrame, feeds=(INVENTORY, ENVELOPE)) -> DataFrame:
-    """First copies of the JSON pages of the given feeds, with their elements.
-
-    Adds market attributes (feed, name_key, fee_pct, currency) and
-    ``elements`` (null when the page does not count).
-    """
-    dims = markets.where(F.col("feed").isin(*feeds)).select(
-        "market", "feed", "name_key", "fee_pct", "currency")
-    pages = first_copies(feed_payloads.join(dims.select("market"), "market", "left_semi"))
-    return (pages.join(dims, "market", "inner")
-            .withColumn("elements", _elements(F.col("payload"), F.col("feed"))))
-
-
-def page_offsets(pages: DataFrame) -> DataFrame:
-    """Index of each counted page's first element within its run and market.
+def page_elements(feed_payloads: DataFrame, markets: DataFrame, feeds=(INVENTORY, ENVELOPE)) -> DataFrame:
+    """Every element of the first copies of the given feeds' pages, and a row for each page without elements.
 
-    Runs over one narrow row per page, so a large market does not gather its
-    payloads in one task.
+    Elements have their place ``pos`` on the page, the page's number of
+    ``elements``, and raw name, quality and price text by their feed's keys.
+    Pages without elements have a ``reason``: 'null' (no payload),
+    'unparseable' (not of the feed's shape) or 'empty'.
     """
-    sizes = (pages.where(F.col("elements").isNotNull())
-             .select(*PAGE_KEY, F.size("elements").cast("long").alias("_n")))
-    w = Window.partitionBy("run_id", "market").orderBy("page_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("long")).drop("_n")
-
-
-def number_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of a counted page: page_no, pos, idx and the raw element."""
-    counted = pages.where(F.col("elements").isNotNull())
-    numbered = counted.join(page_offsets(pages), PAGE_KEY, "inner")
-    return numbered.select(
-        *PAGE_KEY, "feed", "name_key", "fee_pct", "currency", "_offset",
-        F.posexplode("elements").alias("pos", "element"),
-    ).withColumn("pos", F.col("pos").cast("long")).withColumn(
-        "idx", F.col("_offset") + F.col("pos")).drop("_offset")
-
-
-def element_fields(elements: DataFrame) -> DataFrame:
-    """Raw name, quality and price text of each element, by its feed's keys."""
-    inv = F.from_json(F.col("element"), INVENTORY_ITEM)
-    env = F.from_json(F.col("element"), ENVELOPE_ITEM)
-    num = F.from_json(F.col("element"), PRICE_NUMBERS)
+    dims = markets.where(F.col("feed").isin(*feeds)).select("market", "feed", "name_key", "fee_pct", "currency")
+    pages = feed_payloads.join(F.broadcast(dims), "market").withColumn(
+        "found", _elements(F.col("payload"), F.col("feed")))
+    reason = (F.when(F.col("payload").isNull(), "null").when(F.col("found").isNull(), "unparseable")
+              .when(F.size("found") == 0, "empty"))
+    parts = pages.select(*PAGE_KEY, "fetched_at", "feed", "name_key", "fee_pct", "currency", reason.alias("reason"),
+                         F.size("found").cast("long").alias("elements"),
+                         F.posexplode_outer("found").alias("pos", "element"))
+    return of_first_copies(_with_fields(parts.withColumn("pos", F.col("pos").cast("long"))), "pos")
+
+
+def number_elements(parsed: DataFrame) -> DataFrame:
+    """Elements with their 0-based idx in the run and market; ``parsed`` comes from ``page_elements``."""
+    return numbered(parsed, "elements", "pos")
+
+
+def _with_fields(parts: DataFrame) -> DataFrame:
+    """Raw name, quality and price text in place of each element's JSON."""
+    # A projection of its own, so that each element is parsed once for all its keys.
+    parsed = parts.withColumns({"item": F.from_json("element", ITEM), "number": F.from_json("element", PRICE_NUMBERS)})
     is_inv = F.col("feed") == INVENTORY
-    inv_name = F.when(F.col("name_key") == "h", _text(inv["h"], "h")).otherwise(_text(inv["m"], "m"))
-    return elements.select(
-        "run_id", "market", "page_no", "pos", "idx", "feed", "fee_pct", "currency",
-        F.when(is_inv, inv_name).otherwise(_text(env["shortName"], "shortName")).alias("name_raw"),
-        F.when(is_inv, _text(inv["e"], "e")).otherwise(_text(env["exterior"], "exterior")).alias("quality_raw"),
-        F.when(is_inv, inv["p"]).otherwise(env["price"]).alias("price_raw"),
-        F.when(is_inv, num["p"]).otherwise(num["price"]).alias("price_number"),
+    text = lambda key: _text(F.col(f"item.{key}"), key)
+    return parsed.select(
+        *PAGE_KEY, "fetched_at", "feed", "fee_pct", "currency", "reason", "elements", "pos",
+        F.when(~is_inv, text("shortName")).when(F.col("name_key") == "h", text("h")).otherwise(text("m")).alias("name_raw"),
+        F.when(is_inv, text("e")).otherwise(text("exterior")).alias("quality_raw"),
+        F.when(is_inv, F.col("item.p")).otherwise(F.col("item.price")).alias("price_raw"),
+        F.when(is_inv, F.col("number.p")).otherwise(F.col("number.price")).alias("price_number"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Fetched pages of the JSON and HTML feeds: first copies, refetches, stacking."""
+"""Fetched pages of the JSON and HTML feeds: first copies, numbering, refetches, stacking."""
 
 from __future__ import annotations
 
@@ -8,14 +8,50 @@ from pyspark.sql import functions as F
 PAGE_KEY = ["run_id", "market", "page_no"]
 
 
-def first_copies(pages: DataFrame) -> DataFrame:
-    """The earliest-fetched copy of each run, market and page_no.
+# Pages whose offsets are summed in one task.
+BLOCK_PAGES = 4096
 
-    Copies sharing the earliest fetch time are identical, so either one serves.
-    The top-1 window plans as a group limit that also prunes before the shuffle.
+
+def of_first_copies(parts: DataFrame, place: str) -> DataFrame:
+    """What was read from each page's earliest-fetched copy.
+
+    ``parts`` holds what was read from all copies: rows with the page's key,
+    fetched_at and the part's ``place`` on the page, and one row at least for
+    every copy. Pages are thus read where they lie, and only the parts are
+    shuffled, never a page's body. Copies of the same fetch count once.
+    """
+    copies = Window.partitionBy(*PAGE_KEY)
+    same_part = Window.partitionBy(*PAGE_KEY, place).orderBy("fetched_at")
+    return (parts.repartition(*PAGE_KEY)
+            .withColumns({"_first": F.min("fetched_at").over(copies), "_copy": F.row_number().over(same_part)})
+            .where(F.col("fetched_at").eqNullSafe(F.col("_first")) & (F.col("_copy") == 1)).drop("_first", "_copy"))
+
+
+def page_offsets(sizes: DataFrame, size: str) -> DataFrame:
+    """How many elements the pages before each page of its run and market have, as ``offset``.
+
+    ``sizes`` has one row per page. Pages are summed in blocks and then the
+    blocks, so no task holds all pages of a run and market.
+    """
+    market = ["run_id", "market"]
+    block = F.floor(F.col("page_no") / BLOCK_PAGES).alias("block")
+    sizes = sizes.select(*PAGE_KEY, F.col(size).alias("size"), block)
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.groupBy(*market, "block").agg(F.sum("size").alias("total")).select(
+        *market, "block", F.coalesce(F.sum("total").over(before(market, "block")), F.lit(0)).alias("earlier"))
+    inside = F.coalesce(F.sum("size").over(before([*market, "block"], "page_no")), F.lit(0))
+    return sizes.withColumn("inside", inside).join(blocks, [*market, "block"]).select(
+        *PAGE_KEY, (F.col("earlier") + F.col("inside")).cast("long").alias("offset"))
+
+
+def numbered(parts: DataFrame, size: str, place: str) -> DataFrame:
+    """Parts of pages with ``idx``, their 0-based number in the run and market by page and place.
+
+    ``size`` is the number of parts on the part's page.
     """
-    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("fetched_at").asc())
-    return pages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    found = parts.where(F.col(place).isNotNull())
+    offsets = page_offsets(found.select(*PAGE_KEY, size).distinct(), size)
+    return found.join(offsets, PAGE_KEY).withColumn("idx", (F.col("offset") + F.col(place)).cast("long")).drop("offset")
 
 
 def union_feeds(feed_payloads: DataFrame, shop_pages: DataFrame) -> DataFrame:

@@ -56,11 +56,10 @@ def stream_normalize_feeds(spark: SparkSession, payload_source: str, pages_sourc
         touched = batch.select("run_id", "market").distinct()
         landed = (spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
                   .join(touched, ["run_id", "market"], "left_semi"))
-        rates = FX.run_rates(fx_payloads, touched.select("run_id"))
+        rates = FX.known_rates(fx_payloads)
         json_part = landed.where(F.col("format") == "json").select(*FEED_PAYLOADS.fieldNames())
         html_part = landed.where(F.col("format") == "html").select(*SHOP_PAGES.fieldNames())
-        counted = J.counted_pages(json_part, markets)
-        json_rows = J.feed_listings(J.element_fields(J.number_elements(counted)), rates)
+        json_rows = J.feed_listings(J.number_elements(J.page_elements(json_part, markets)), rates)
         html_rows = H.html_listings(H.cards(html_part, markets), rates)
         rows = json_rows.select(*LISTING_COLUMNS).unionByName(html_rows.select(*LISTING_COLUMNS))
         store.write_listings(rows, listings_path, replaced=touched)

@@ -144,9 +144,9 @@ def test_json_names_are_strings_and_pages_end_with_their_value(spark):
               ' {"h": "[x]", "p": 1, "e": "7"}]',
               '[{"h": "T", "p": 1}] junk', '[{"h": "T", "p": 1}], [1]', ' [{"h": "U", "p": 1}] ']
     df = spark.createDataFrame([("r1", "exch_a", k, None, b) for k, b in enumerate(bodies)], FEED_PAYLOADS)
-    pages = J.counted_pages(df.withColumn("fetched_at", F.current_timestamp()), made_up_tables(spark))
+    pages = J.page_elements(df.withColumn("fetched_at", F.current_timestamp()), made_up_tables(spark))
     rates = spark.createDataFrame([("r1", 1.0, False)], "run_id string, rate double, fx_missing boolean")
-    found = J.feed_listings(J.element_fields(J.number_elements(pages)), rates)
+    found = J.feed_listings(J.number_elements(pages), rates)
     assert sorted((r["idx"], r["name"], r["quality"]) for r in found.collect()) == [
         (3, "123", "--"), (4, "[x]", "7"), (5, "U", "--")]
 
@@ -190,7 +190,7 @@ def test_json_pages_of_odd_shapes(spark):
     ]
     df = spark.createDataFrame([(r, m, p, None, body) for r, m, p, body in payloads], FEED_PAYLOADS)
     df = df.withColumn("fetched_at", F.current_timestamp())
-    pages = J.counted_pages(df, markets)
+    pages = J.page_elements(df, markets)
     numbered = {(r["market"], r["page_no"], r["pos"]): r["idx"]
                 for r in J.number_elements(pages).collect()}
     assert numbered == {("exch_a", 0, 0): 0, ("exch_a", 0, 1): 1, ("exch_a", 0, 2): 2,
@@ -199,7 +199,7 @@ def test_json_pages_of_odd_shapes(spark):
                         ("exch_c", 0, 0): 0, ("exch_c", 0, 1): 1}
     rates = spark.createDataFrame([("r1", 60.0, False)], "run_id string, rate double, fx_missing boolean")
     rows = sorted((r["market"], r["idx"], r["name"], r["price"], r["quality"]) for r in
-                  J.feed_listings(J.element_fields(J.number_elements(pages)), rates).collect())
+                  J.feed_listings(J.number_elements(pages), rates).collect())
     assert rows == [("exch_a", 0, "A", round(2.5 * 1.03 * 60.0, 2), "FT"),
                     ("exch_a", 4, "E", round(2 * 1.03 * 60.0, 2), "--"),
                     ("exch_a", 5, "F", round(2.5e7 * 1.03 * 60.0, 2), "--"),
@@ -261,7 +261,7 @@ def test_listing_csv_layouts_bind_by_header(spark, tmp_path):
 
 
 def test_compat_normalization_restores_legacy_values(spark):
-    from arbiscope.plans.normalize import normalized_listings
+    from arbiscope.plans.normalize import normalized_listings, read_pages
     from arbiscope.sources.tables import DUMP_ROWS, FX_PAYLOADS
     markets = spark.createDataFrame(
         [("shop_a", "shop", "dump", None, "RUB", 10, None),
@@ -272,9 +272,9 @@ def test_compat_normalization_restores_legacy_values(spark):
                                      FEED_PAYLOADS).withColumn("fetched_at", F.current_timestamp())
     fx = spark.createDataFrame([("r1", None, '{"list_currency": {"RUB": {"value": 60}}}')],
                                FX_PAYLOADS).withColumn("fetched_at", F.current_timestamp())
-    pages = spark.createDataFrame([], SHOP_PAGES)
-    plain = {r["market"]: r for r in normalized_listings(markets, dump, payloads, pages, fx).collect()}
-    legacy = {r["market"]: r for r in normalized_listings(markets, dump, payloads, pages, fx, compat=True).collect()}
+    read = read_pages(payloads, spark.createDataFrame([], SHOP_PAGES), markets)
+    plain = {r["market"]: r for r in normalized_listings(markets, dump, read, fx).collect()}
+    legacy = {r["market"]: r for r in normalized_listings(markets, dump, read, fx, compat=True).collect()}
     assert (plain["shop_a"]["name"], plain["shop_a"]["price"], plain["shop_a"]["quality"]) == ("Alpha", 110.0, "--")
     assert (legacy["shop_a"]["name"], legacy["shop_a"]["price"], legacy["shop_a"]["quality"]) == ("Alpha ", 100.0, "")
     assert (plain["exch_b"]["name"], plain["exch_b"]["price"]) == ("Alpha", 154.5)
@@ -298,3 +298,58 @@ def test_odd_currency_entries_leave_the_others(spark):
                             .withColumn("fetched_at", F.current_timestamp()))
     assert {r.currency: r.rate for r in rows.collect()} == {
         "RUB": 60.5, "EUR": None, "XXX": None, "IRR": 42000000.5, "GBP": 0.8, "JPY": None}
+
+
+def test_rate_payloads_are_read_strictly(spark):
+    """Made-up snapshots: text after the object, and a currency listed twice."""
+    from arbiscope.operators import rates
+    good = '{"list_currency": {"RUB": {"value": 60}, "EUR": {"value": 0.9}, "RUB": {"value": 61}}}'
+    rows = [("r1", 1, good), ("r2", 2, good + " junk"), ("r3", 3, good + ", 1")]
+    snapshots = spark.createDataFrame(rows, "run_id string, at long, payload string").select(
+        "run_id", F.timestamp_seconds("at").alias("fetched_at"), "payload")
+    assert {tuple(r) for r in fx.scan_fx_rates(snapshots).select("run_id", "currency", "rate").collect()} == {
+        ("r1", "RUB", 61.0), ("r1", "EUR", 0.9)}
+    assert [tuple(r) for r in fx.list_currencies(snapshots).select("run_id", "codes").collect()] == [("r1", "EUR, RUB")]
+    runs = {r.run_id: (r.rate, r.fx_missing) for r in fx.run_rates(snapshots, snapshots.select("run_id")).collect()}
+    assert runs == {"r1": (61.0, False), "r2": (1.0, True), "r3": (1.0, True)}
+    assert [(r.supported, r.rate) for r in rates.lookup_rates(snapshots, ["RUB"]).collect()] == [(True, 61.0)]
+    asked = spark.createDataFrame([(1, 1, "/rate RUB")], "update_id long, chat_id long, text string").withColumn(
+        "sent_at", F.timestamp_seconds(F.lit(9)))
+    assert [(r.rate, r.codes) for r in rates.rate_requests(asked, snapshots).collect()] == [(61.0, "EUR, RUB")]
+
+
+def test_pages_are_numbered_across_blocks(spark, monkeypatch):
+    """Made-up pages, some without elements and some fetched again."""
+    from arbiscope.sources import pages as P
+    monkeypatch.setattr(P, "BLOCK_PAGES", 2)
+    sizes = [2, 0, 3, 1, 0, 0, 4, 1]
+    rows = [("r", "exch_a", n, f"[{', '.join(['{}'] * size)}]", 1) for n, size in enumerate(sizes)]
+    rows += [("r", "exch_a", 1, "[{}, {}]", 2), ("r", "exch_a", 2, None, 3)]
+    payloads = spark.createDataFrame(rows, "run_id string, market string, page_no int, payload string, at long").withColumn(
+        "fetched_at", F.timestamp_seconds("at")).drop("at")
+    found = J.number_elements(J.page_elements(payloads, made_up_tables(spark))).collect()
+    places = [(n, pos) for n, size in enumerate(sizes) for pos in range(size)]
+    assert sorted((r.idx, r.page_no, r.pos) for r in found) == [(k, *place) for k, place in enumerate(places)]
+
+
+def test_page_bodies_are_not_shuffled(spark, small_root):
+    """Every shuffle of the physical plan lies above the reading of the pages."""
+    from arbiscope.sources import html_feed
+    from arbiscope.sources.tables import Tables
+    t = Tables(spark, small_root)
+    for found, body in ((html_feed.cards(t.shop_pages, t.markets), "html"), (html_feed.page_budget(t.shop_pages), "html"),
+                        (J.number_elements(J.page_elements(t.feed_payloads, t.markets)), "payload")):
+        stack, shuffles = [found._jdf.queryExecution().executedPlan()], 0
+        while stack:
+            node = stack.pop()
+            name = node.getClass().getSimpleName()
+            if name == "AdaptiveSparkPlanExec":
+                stack.append(node.inputPlan())
+                continue
+            children = [node.children().apply(k) for k in range(node.children().size())]
+            if name == "ShuffleExchangeExec":
+                columns = [node.output().apply(k).name() for k in range(node.output().size())]
+                assert body not in columns and "element" not in columns, columns
+                shuffles += 1
+            stack += children
+        assert shuffles
