@@ -91,15 +91,22 @@ def inflated_offers(offers: DataFrame, markets: DataFrame, bound: float = 150.0)
     """Offers priced more than ``bound`` percent above the mean of the run's other offers of the item.
 
     Sums per item are joined back to its offers, so a popular item is never
-    gathered in one task.
+    gathered in one task. They are decimals, as an offer may exceed all others
+    together so far that a double would lose them; prices too long for that
+    are summed as doubles.
     """
     listings = clean_listings(offers, markets, keep_extras=False).where(F.col("price") > 0)
     item = ["run_id", "name", "quality"]
-    sums = listings.groupBy(*item).agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    exact = F.col("price").try_cast("decimal(28,8)")
+    sums = listings.groupBy(*item).agg(
+        F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"), F.count(exact).alias("exact"),
+        F.try_sum(exact).alias("exact_total")).where("n > 1")
     peers = F.col("n") - 1
+    others = F.coalesce(F.when(F.col("exact") == F.col("n"), (F.col("exact_total") - exact).cast("double")),
+                        F.col("total") - F.col("price"))
     return (listings.join(sums, item)
             .select("run_id", "market", "idx", "name", "quality", "price", peers.alias("peers"),
-                    ((F.col("total") - F.col("price")) / peers).alias("peer_average"))
+                    (others / peers).alias("peer_average"))
             .withColumn("excess_pct", (F.try_divide("price", "peer_average") - 1) * 100)
             .where(F.col("excess_pct") > bound))
 

@@ -46,27 +46,25 @@ def build_session(master: str | None = None, app_name: str = "arbiscope",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
+def _configured_folder(spark: SparkSession) -> str:
+    """The shared folder as configured; a local session without one uses a folder under its warehouse."""
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if sc.getCheckpointDir():  # set by hand; Spark adds a folder of the session's own
+        return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share.")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_arbiscope_checkpoints"
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local test session) is a folder under the warehouse chosen and set.
-    """
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """This session's own part of the shared folder, for checkpoints and job outputs."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_arbiscope_checkpoints"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_configured_folder(spark))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
@@ -76,4 +74,4 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def lasting_dir(spark: SparkSession, label: str, root: str) -> str:
     """The folder that keeps results over the data below ``root`` from one session to the next."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip('/')).hex[:12]}"
+    return f"{_configured_folder(spark)}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip('/')).hex[:12]}"

@@ -1,22 +1,30 @@
 """Saved outputs.
 
-- listings: Parquet partitioned by market and run; rewriting a run replaces
-  only that run's partitions (dynamic partition overwrite).
-- route results: CSV with a header, one folder per route and run.
+- listings: Parquet partitioned by market and run, in versions.
+- route results: CSV with a header, one folder per route and run, in versions.
 - reports: CSV with a header, one folder per run, rows in report order (the
   rows are range-partitioned on position, so part files follow the order).
 - report history: Parquet partitioned by kind and run; a replayed report
   replaces its run's partition, search hits are appended once per request.
 - run log: Parquet, append-only, one row per log key.
 
-Dynamic overwrite leaves partitions alone that get no rows. Writers therefore
-take ``replaced``: the runs (or runs and markets) that the save stands for. What
-was saved for them before is first blanked, one row without values for each old
-partition, and readers skip such rows.
+A save in versions writes its rows to a new folder and then adds one commit,
+which says what the save replaces. Readers follow the commits, so a save that
+dies halfway changes nothing, and the old rows stay readable until the new ones
+are complete. Old versions are kept.
+
+The other outputs overwrite partitions. That leaves partitions alone that get no
+rows. All writers therefore take ``replaced``: the runs (or runs and markets) that the save stands for. What
+was saved for them before is gone afterwards; where partitions are overwritten it
+is first blanked, one row without values for each old partition, and readers
+skip such rows.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,6 +127,44 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str, op
      .options(**(options or {})).partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def _save_version(rows: DataFrame, path: str, keys: list[str], fmt: str, replaced: DataFrame | None,
+                  options=None) -> None:
+    """Save rows by ``keys`` (run_id last) as a new version that replaces equal keys and all of ``replaced``."""
+    spark = rows.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    data = f"{path}/data/version={version}"
+    rows.write.options(**(options or {})).partitionBy(*keys).format(fmt).save(data)
+    saved = spark.read.schema(rows.schema).options(**(options or {})).format(fmt).load(data)
+    entries = saved.select(*keys).distinct().withColumn("written", F.lit(True))
+    if replaced is not None:
+        entries = entries.unionByName(replaced.distinct().withColumn("written", F.lit(False)), allowMissingColumns=True)
+    # Readers do not see folders whose names begin with an underscore; the renaming makes the version count.
+    entries.write.parquet(f"{path}/commits/_{version}")
+    commits = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/commits")
+    files = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    new = lambda name: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(commits, name)
+    if not files.rename(new(f"_{version}"), new(f"version={version}")):
+        raise OSError(f"The new version at {path} could not be committed.")
+
+
+def _read_versions(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], fmt: str,
+                   options=None) -> DataFrame:
+    """The rows of the newest committed version of every key; replaced keys without new rows have none."""
+    version = T.StructField("version", T.StringType())
+    columns = [T.StructField(k, T.StringType()) for k in keys]
+    entries = spark.read.schema(T.StructType([*columns, T.StructField("written", T.BooleanType()), version])).parquet(
+        f"{path}/commits")
+    part, run = keys
+    whole_runs = entries.where(F.col(part).isNull()).groupBy(run).agg(F.max("version").alias("cleared"))
+    newest = entries.where(F.col(part).isNotNull()).groupBy(*keys).agg(F.max(F.struct("version", "written")).alias("last"))
+    current = newest.where("last.written").join(whole_runs, run, "left").where(
+        F.col("cleared").isNull() | (F.col("cleared") <= F.col("last.version"))).select(
+        *keys, F.col("last.version").alias("version"))
+    rows = spark.read.schema(T.StructType([*schema.fields, version])).options(**(options or {})).format(fmt).load(
+        f"{path}/data")
+    return rows.join(current, [*keys, "version"], "left_semi").drop("version")
+
+
 def _blank(spark: SparkSession, path: str, schema: T.StructType, partition_cols, fmt: str,
            replaced: DataFrame | None, options=None) -> None:
     """Blank the saved partitions that match ``replaced`` on its columns."""
@@ -136,17 +182,16 @@ def write_listings(listings: DataFrame, path: str, replaced: DataFrame | None =
 
     ``replaced`` has run_id, or run_id and market, of everything this save covers.
     """
-    _blank(listings.sparkSession, path, LISTINGS_SCHEMA, ["market", "run_id"], "parquet", replaced)
     cols = [f.name for f in LISTINGS_SCHEMA.fields]
     rows = listings
     if "fx_missing" not in rows.columns:
         rows = rows.withColumn("fx_missing", F.lit(None).cast("boolean"))
-    _overwrite_partitions(rows.select(*cols), path, ["market", "run_id"], "parquet")
+    _save_version(rows.select(*cols), path, ["market", "run_id"], "parquet", replaced)
 
 
 def read_listings(spark: SparkSession, path: str, market: str | None = None) -> DataFrame:
     """Saved listings; with ``market`` only that market's folders are read."""
-    rows = spark.read.schema(LISTINGS_SCHEMA).parquet(path).where(F.col("name").isNotNull())
+    rows = _read_versions(spark, path, LISTINGS_SCHEMA, ["market", "run_id"], "parquet")
     if market is not None:
         rows = rows.where(F.col("market") == F.lit(market))
     return rows.select("run_id", "market", "idx", "name", "price", "quality", "url", "fx_missing")
@@ -154,15 +199,14 @@ def read_listings(spark: SparkSession, path: str, market: str | None = None) ->
 
 def write_route_results(deals: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
     """Save best deals as one CSV result set per route, replacing a rerun's rows in every route."""
-    _blank(deals.sparkSession, path, ROUTE_SCHEMA, ["route", "run_id"], "csv", replaced, CSV_OPTIONS)
     cols = [f.name for f in ROUTE_SCHEMA.fields]
     rows = deals.withColumn("route", F.concat_ws("_", "shop", "exchanger"))
-    _overwrite_partitions(rows.select(*cols), path, ["route", "run_id"], "csv", CSV_OPTIONS)
+    _save_version(rows.select(*cols), path, ["route", "run_id"], "csv", replaced, CSV_OPTIONS)
 
 
 def read_route_results(spark: SparkSession, path: str) -> DataFrame:
     """All saved route result sets stacked."""
-    rows = spark.read.schema(ROUTE_SCHEMA).options(**CSV_OPTIONS).csv(path).where(F.col("name").isNotNull())
+    rows = _read_versions(spark, path, ROUTE_SCHEMA, ["route", "run_id"], "csv", CSV_OPTIONS)
     return rows.select("run_id", "shop", "exchanger", "name", "idx1", "idx2", "price1", "quality1",
                        "price2", "quality2", "profit", "url1", "url2")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from arbiscope.jobs import deals, feeds, outputs, search
@@ -191,3 +192,25 @@ def test_feed_stream_ignores_refetched_copies(spark, small_root):
     got = feed_stream.stream_normalize_feeds(spark, payloads, pages, t.markets, t.fx_payloads,
                                              t.dump_rows, out)
     assert rows(got, LISTING_COLUMNS) == rows(outputs.normalize_feeds(spark, small_root), LISTING_COLUMNS)
+
+
+def test_save_that_dies_halfway_changes_nothing(spark, monkeypatch):
+    """Made-up listings: a rerun that loses a market is stopped before its commit, then repeated."""
+    path = scratch() + "/listings"
+    make = lambda *found: spark.createDataFrame(
+        [("r1", market, 0, "X", price, "FN", "--") for market, price in found],
+        "run_id string, market string, idx long, name string, price double, quality string, url string")
+    saved = lambda: rows(store.read_listings(spark, path), ["market", "price"])
+    run = spark.createDataFrame([("r1",)], "run_id string")
+    store.write_listings(make(("a", 1.0), ("b", 2.0)), path, run)
+    with monkeypatch.context() as broken:
+        def stop(*_, **__):
+            raise OSError("made-up failure")
+        broken.setattr(type(run), "unionByName", stop)  # after the new rows are written, before their commit
+        with pytest.raises(OSError):
+            store.write_listings(make(("a", 9.0)), path, run)
+    assert saved() == [("a", 1.0), ("b", 2.0)]
+    store.write_listings(make(("a", 9.0)), path, run)
+    assert saved() == [("a", 9.0)]
+    store.write_listings(make(), path, run)
+    assert saved() == []
