@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from arbiscope.llm.dom import Node, read_page
 
 LABELLED_PAGES = Path(__file__).with_name("labelled_pages.html")
-STEPS, RATE, DECAY = 600, 0.5, 0.0005
+STEPS, RATE, MOMENTUM, DECAY = 800, 0.2, 0.9, 0.0005
 
 # Element tags, and word stems in class, id and role, that features stand for.
 TAGS = ("nav header footer aside form button article main section p li table td blockquote pre figcaption h1 h2 h3 "
@@ -111,6 +111,7 @@ def fit(pages: list[str]) -> tuple[np.ndarray, np.ndarray]:
             seen[labels[parents[k]], labels[k]] += 1
         data.append((matrix, parents, np.array(labels), seen))
     weights, pair = np.zeros(len(FEATURES)), np.zeros((2, 2))
+    own_speed, pair_speed = np.zeros(len(FEATURES)), np.zeros((2, 2))
     total = sum(len(d[1]) for d in data)
     for _ in range(STEPS):
         own_step, pair_step = -DECAY * total * weights, -DECAY * total * pair
@@ -118,7 +119,9 @@ def fit(pages: list[str]) -> tuple[np.ndarray, np.ndarray]:
             content, pairs = marginals(matrix @ weights, parents, pair)
             own_step = own_step + (labels - content) @ matrix
             pair_step = pair_step + seen - pairs
-        weights, pair = weights + RATE * own_step / total * 10, pair + RATE * pair_step / total * 10
+        # Steps far longer than this overshoot and never settle.
+        own_speed, pair_speed = MOMENTUM * own_speed + RATE * own_step / total, MOMENTUM * pair_speed + RATE * pair_step / total
+        weights, pair = weights + own_speed, pair + pair_speed
     return weights, pair
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arbiscope.llm.store import unused
+
 KEYS_PER_BLOCK = 12
 # Blocks of 32 bytes; a longer list fills them more, which costs time but no correctness.
 MAX_BLOCKS = 1 << 20
@@ -79,11 +81,12 @@ def judge(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str, str]]
     rule and are allowed. Existing columns with these four names are replaced.
     """
     url = F.col(f"`{url_col}`")
-    rows = pages.withColumns({"host": host(url), "path": path(url), "_key": canonical(url)})
-    rows = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = listed_keys(rows.where("_rule is null and host != ''").select(F.col("_key").alias("key")),
+    key, fitting, mark = (unused(pages, name) for name in ("key", "fitting", "listed"))
+    rows = pages.withColumns({key: canonical(url), fitting: matching_rule(host(url), path(url), rules)}).withColumns(
+        {"host": host(url), "path": path(url)})
+    blocked = listed_keys(rows.where(F.col(fitting).isNull() & (F.col("host") != "")).select(F.col(key).alias("key")),
                           listed.select(canonical(F.col("url")).alias("key")).where("key != ''"))
-    return (rows.join(blocked.select(F.col("key").alias("_key"), F.lit("block").alias("_listed")), "_key", "left")
-            .withColumns({"rule": F.col("_rule.rule"),
-                          "verdict": F.coalesce("_rule.action", "_listed", F.lit("allow"))})
-            .drop("_key", "_rule", "_listed"))
+    return (rows.join(blocked.select(F.col("key").alias(key), F.lit("block").alias(mark)), key, "left")
+            .withColumns({"rule": F.col(f"{fitting}.rule"),
+                          "verdict": F.coalesce(f"{fitting}.action", mark, F.lit("allow"))})
+            .drop(key, fitting, mark))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 
@@ -45,6 +46,53 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked body without its chunk lengths; ValueError if it is cut off or damaged."""
+    parts, at = [], 0
+    while True:
+        line = body.index(b"\r\n", at)
+        size = int(body[at:line].partition(b";")[0].strip(), 16)
+        start, at = line + 2, line + 2 + size + 2
+        if size == 0:
+            return b"".join(parts)
+        if size < 0 or body[at - 2:at] != b"\r\n":
+            raise ValueError("damaged chunk")
+        parts.append(body[start:at - 2])
+
+
+def _inflated(body: bytes, raw: bool = False) -> bytes:
+    """A gzip or zlib body (or, if ``raw``, one without a header) unpacked; ValueError if it is cut off."""
+    parts = []
+    while body:
+        expand = zlib.decompressobj(-zlib.MAX_WBITS if raw else zlib.MAX_WBITS | 32)
+        parts.append(expand.decompress(body))
+        if not expand.eof:
+            raise ValueError("cut-off body")
+        body = expand.unused_data.lstrip(b"\0")
+    return b"".join(parts)
+
+
+def plain_body(body: bytes, http: dict[str, str]) -> bytes | None:
+    """The body with its transfer and content encodings undone; null if one is unknown or the body damaged."""
+    names = [n.strip().lower() for k in ("content-encoding", "transfer-encoding") for n in http.get(k, "").split(",")]
+    try:
+        for name in reversed(names):
+            if name == "chunked":
+                body = _joined_chunks(body)
+            elif name in ("gzip", "x-gzip"):
+                body = _inflated(body)
+            elif name == "deflate":  # some servers leave out the header
+                try:
+                    body = _inflated(body)
+                except zlib.error:
+                    body = _inflated(body, raw=True)
+            elif name not in ("", "identity"):
+                return None
+    except (ValueError, zlib.error):
+        return None
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """The body as text in its declared character set, or UTF-8; bad bytes become U+FFFD."""
     charset = re.search(r"charset=[\"']?([\w.:-]+)", content_type, re.IGNORECASE)
@@ -75,8 +123,10 @@ def derive(row) -> Iterator[tuple]:
              **{f"source-{k.lower()}": v for k, v in source.items() if v is not None},
              "source-block-digest": source.get("WARC-Block-Digest") or digest(block), "payload-digest": payload}
     yield record("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in lines.items()))
-    if body and content_type.lower().startswith(("text/", "application/xhtml")):
-        text = decoded(body, content_type)
+    is_text = content_type.lower().startswith(("text/", "application/xhtml"))
+    plain = plain_body(body, http) if body and is_text else None
+    if plain:
+        text = decoded(plain, content_type)
         if "html" in content_type.lower():
             text = "\n".join(t for _, t in read_page(text)[1])
         yield record("conversion", "text/plain", text, **{"WARC-Source-Payload-Digest": payload})
@@ -85,7 +135,8 @@ def derive(row) -> Iterator[tuple]:
 def derived_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of all responses.
 
-    A null or empty response has a metadata record only. Repeated responses
+    A null or empty response has a metadata record only, and so has one whose
+    encoded body is damaged. An empty table gives an empty result. Repeated responses
     give repeated records with equal ids. Null fields are left out of the
     headers. Other columns of ``responses`` are not read.
     """

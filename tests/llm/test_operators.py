@@ -1,6 +1,8 @@
 """Each text operator against brute force or a round trip, with odd rows."""
 
+import gzip
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -264,6 +266,29 @@ def test_visible_text_of_pages_without_all_end_tags(html, seen):
     assert "|".join(text for _, text in dom.read_page(html)[1]) == seen
 
 
+def test_url_verdicts_with_clashing_columns_and_no_rows(spark):
+    pages = spark.createDataFrame([("http://bad.org/", "a", "b", "c")], "url string, _listed string, key string, listed string")
+    found = url_filter.judge(pages, pages.select("url"), [("allow", "com", "/")])
+    assert [(r.verdict, r._listed, r.key, r.listed) for r in found.collect()] == [("block", "a", "b", "c")]
+    assert url_filter.judge(pages.where("false"), pages.select("url"), [("allow", "com", "/")]).count() == 0
+
+
+def test_encoded_bodies_are_undone():
+    """Made-up responses: packed, chunked, both, and damaged ones."""
+    page = "<p>Häuser</p>".encode() * 50
+    packer = zlib.compressobj(wbits=-15)
+    chunked = lambda data: b"".join(b"%x;x=1\r\n%s\r\n" % (len(data[k:k + 99]), data[k:k + 99])
+                                    for k in range(0, len(data), 99)) + b"0\r\n\r\n"
+    good = [({}, page), ({"content-encoding": "gzip"}, gzip.compress(page)), ({"transfer-encoding": "chunked"}, chunked(page)),
+            ({"content-encoding": "deflate"}, zlib.compress(page)),
+            ({"content-encoding": "deflate"}, packer.compress(page) + packer.flush()),
+            ({"content-encoding": "gzip", "transfer-encoding": "chunked"}, chunked(gzip.compress(page)))]
+    assert [warc.plain_body(body, http) for http, body in good] == [page] * len(good)
+    bad = [({"content-encoding": "gzip"}, gzip.compress(page)[:-20]), ({"content-encoding": "gzip"}, page),
+           ({"transfer-encoding": "chunked"}, chunked(page)[:-40]), ({"content-encoding": "br"}, page)]
+    assert [warc.plain_body(body, http) for http, body in bad] == [None] * len(bad)
+
+
 def test_warc_records_refer_to_their_response(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>Hi &lt;3<script>x</script><p>there"
     rows = [("<urn:uuid:1>", "http://a.org/", "2026-01-01T00:00:00Z", {"WARC-Payload-Digest": "sha1:ABC"}, bytearray(block)),
