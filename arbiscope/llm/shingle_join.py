@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from arbiscope.llm.components import connected_components
 from arbiscope.llm.hashing import byte_word_hashes, ngrams
-from arbiscope.llm.store import materialize
+from arbiscope.llm.store import materialize, shuffles_dropped
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -242,7 +242,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = materialize(filled.groupBy("set_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("low")), "set-keys")
     copies = filled.select("node", "set_key").join(keys.select("set_key", F.col("node").alias("original")), "set_key").where(
         "node != original").select("node", "original")
-    roots = similar_groups(filled, copies, percent)
+    with shuffles_dropped(docs.sparkSession):
+        roots = similar_groups(filled, copies, percent)
     labels = keys.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     names = labels.groupBy("group").agg(F.min("low").alias("component_id"))
     named = labels.join(names, "group").select("set_key", "component_id")
