@@ -35,6 +35,8 @@ PERCENT = 80
 FRAGMENTS = 8
 # Shingle frequencies are counted in a table of fixed size, by hash.
 COUNT_BITS = 18
+# Up to this many numbers of sets are sent to every executor, about 32 MB; more are joined by a shuffle.
+BROADCAST_NODES = 1 << 20
 
 _NOT_SPACE = np.ones(256, dtype=bool)
 _NOT_SPACE[[*range(9, 14), 32]] = False
@@ -162,7 +164,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, order: GlobalOrder, percent
     ``pairs`` has node, size, other and other_size, ``sets`` node, size and
     shingles. Overlaps are counted for each fragment and then summed.
     """
-    wanted = pairs.select("node").union(pairs.select("other")).distinct()
+    wanted = materialize(pairs.select("node").union(pairs.select("other")).distinct(), "wanted-sets")
+    if wanted.count() <= BROADCAST_NODES:  # then the sets are read where they lie
+        wanted = F.broadcast(wanted)
     segments = materialize(sets.join(wanted, "node", "left_semi").select("node", "size", "shingles").mapInArrow(
         _segments(order), "node long, fragment int, part array<long>"), "segments")
     theirs = segments.toDF("other", "fragment", "other_part")
