@@ -53,7 +53,7 @@ def profit_percent(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_profit_bound(spark: SparkSession, root: str) -> DataFrame:
     """Same-quality pairs with 30 < profit <= 150."""
-    return P.filter_profit_bound(P.join_same_quality(_listings(spark, root)))
+    return P.filter_profit_bound(_listings(spark, root))
 
 
 def distinct_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -105,6 +105,5 @@ def format_run_time(spark: SparkSession, root: str) -> DataFrame:
 def latest_report(spark: SparkSession, root: str) -> DataFrame:
     """The report of the newest complete run."""
     t = Tables(spark, root)
-    latest = RU.latest_complete_run(t.run_manifests, t.offers, t.markets).select("run_id")
-    offers = t.offers.join(latest, "run_id", "left_semi")
+    offers = RU.of_newest_run(t.run_manifests, t.offers, t.markets)
     return report_from_offers(offers, t.markets).select(*REPORT_COLUMNS, "position")

@@ -92,6 +92,8 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+POINTER_SCHEMA = "state long, folder string"
+
 # Excel-dialect CSV: quotes doubled and fields quoted when they hold a comma,
 # quote or line break. Nulls are written as \N so that empty strings (written
 # as "") read back as '' and nulls as null.
@@ -122,6 +124,19 @@ def saved_once(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def point_to(spark: SparkSession, path: str, state: int, folder: str) -> None:
+    """Note in the pointers at ``path`` that ``folder`` holds the complete result for ``state``."""
+    spark.createDataFrame([(state, folder)], POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def pointed_folder(spark: SparkSession, path: str, state: int) -> str | None:
+    """The folder that holds the result for ``state``, None if there is none yet."""
+    if not path_exists(spark, path):
+        return None
+    found = spark.read.schema(POINTER_SCHEMA).parquet(path).where(F.col("state") == state).agg(F.min("folder")).first()
+    return found[0]
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str, options=None):
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**(options or {})).partitionBy(*partition_cols).format(fmt).save(path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKETS = T.StructType([
@@ -132,6 +133,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def files_state(spark: SparkSession, *paths: str) -> int:
+    """A number that changes with the names, sizes or times of the files below the paths; reads no file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()[0]
+
+
 class Tables:
     """Lazy accessor for the landed tables under one root folder."""
 

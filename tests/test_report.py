@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from arbiscope.jobs.report import report_from_offers
+from arbiscope.operators import pairs
 from arbiscope.operators.best_deal import DEAL_COLUMNS, best_deals
 from arbiscope.sources.tables import MARKETS, OFFERS
 
@@ -163,3 +164,15 @@ def test_one_row_per_route_and_item_within_bounds(spark, small_root):
     assert report.groupBy("run_id", "FROM_TO", "Name1").count().where(F.col("count") > 1).count() == 0
     assert report.where(~F.col("Profit_1_TO_2").between(30, 150)).count() == 0
     assert report.where(F.col("Price2") <= F.col("Price1")).count() == 0
+
+
+@pytest.mark.parametrize("low,high", [(30, 150), (0, 5), (-5, 40), (200, 201), (40, 40)])
+def test_pairs_within_profit_bounds_equal_filtered_pairs(spark, low, high):
+    draw = random.Random(low * 1000 + high)
+    prices = [1.0, 1.3, 1.31, 2.5, 2.51, 100.0, 130.0, 131.0, 250.0, 251.0]
+    rows = [("r", f"m{i % 2}", ("shop", "exchanger")[i % 2], i, "ab"[i % 3 == 0],
+             draw.choice(prices + [round(draw.uniform(0.01, 900), 2)] * 10), "--", "u") for i in range(300)]
+    listings = spark.createDataFrame(rows, "run_id string, market string, side string, idx long, name string, "
+                                           "price double, quality string, url string")
+    every = pairs.with_profit(pairs.join_same_quality(listings)).where(f"profit > {low} AND profit <= {high}")
+    assert sorted(pairs.filter_profit_bound(listings, low, high).collect()) == sorted(every.collect())
