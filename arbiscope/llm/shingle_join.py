@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from arbiscope.llm.components import connected_components
 from arbiscope.llm.hashing import byte_word_hashes, ngrams
-from arbiscope.llm.store import materialize, shuffles_dropped
+from arbiscope.llm.store import materialize, saved_for_now, shuffles_dropped
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -167,14 +167,16 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, order: GlobalOrder, percent
     wanted = materialize(pairs.select("node").union(pairs.select("other")).distinct(), "wanted-sets")
     if wanted.count() <= BROADCAST_NODES:  # then the sets are read where they lie
         wanted = F.broadcast(wanted)
-    segments = materialize(sets.join(wanted, "node", "left_semi").select("node", "size", "shingles").mapInArrow(
-        _segments(order), "node long, fragment int, part array<long>"), "segments")
-    theirs = segments.toDF("other", "fragment", "other_part")
-    overlap = F.sum(F.size(F.array_intersect("part", "other_part")))
-    return (pairs.join(segments, "node").join(theirs, ["other", "fragment"])
+    cut = sets.join(wanted, "node", "left_semi").select("node", "size", "shingles").mapInArrow(
+        _segments(order), "node long, fragment int, part array<long>")
+    with saved_for_now(cut, "segments") as segments:
+        theirs = segments.toDF("other", "fragment", "other_part")
+        overlap = F.sum(F.size(F.array_intersect("part", "other_part")))
+        return materialize(
+            pairs.join(segments, "node").join(theirs, ["other", "fragment"])
             .groupBy("node", "other", "size", "other_size").agg(overlap.alias("overlap"))
             .where((100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("other_size")))
-            .select("node", "other"))
+            .select("node", "other"), "similar-pairs")
 
 
 def _grouped(nodes: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -183,6 +185,28 @@ def _grouped(nodes: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("root", column)).select(nodes.columns)
 
 
+def open_pairs(found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a shingle and may be similar, saved.
+
+    ``found`` has shingle, at, node, size and group. Pairs inside the largest
+    group under a shingle are never formed.
+    """
+    with saved_for_now(found, "grouped-shingles") as found:
+        largest = (found.groupBy("shingle", "group").count().groupBy("shingle")
+                   .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
+        # Similar sizes lie in the same class or in neighbouring ones.
+        size_class = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent) * 1.0001)).cast("int")
+        rest = materialize(found.join(largest, "shingle").withColumn("size_class", size_class), "open-shingles")
+    minor = rest.where(F.col("group") != F.col("main")).withColumn(
+        "size_class", F.explode(F.array(*[F.col("size_class") + k for k in (-1, 0, 1)])))
+    theirs = rest.select("shingle", "size_class", F.col("node").alias("other"),
+                         *[F.col(c).alias(f"other_{c}") for c in ("at", "size", "group")])
+    once = (F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other"))
+    return materialize(minor.join(theirs, ["shingle", "size_class"]).where(
+        (F.col("group") != F.col("other_group")) & once & _may_link(percent)).select(
+        "node", "size", "other", "other_size").distinct(), "open-pairs")
+
+
 def similar_groups(sets: DataFrame, copies: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(node, root) for every set that is similar to another; root is the lowest node reachable.
 
@@ -197,31 +221,16 @@ def similar_groups(sets: DataFrame, copies: DataFrame, percent: int = PERCENT) -
     several = starts.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = starts.join(several.select("shingle"), "shingle").join(copies, "node", "left").select(
         "shingle", "at", F.coalesce("original", "node").alias("node"), "size").distinct()
-    shared = materialize(shared, "shared-shingles")
-
-    first = shared.groupBy("shingle").agg(F.min(F.struct("at", "size", "node")).alias("first"))
-    stars = shared.join(first, "shingle").withColumns({
-        "other": F.col("first.node"), "other_size": F.col("first.size"), "other_at": F.col("first.at")}).where(
-        (F.col("node") != F.col("other")) & _may_link(percent)).select("node", "size", "other", "other_size").distinct()
-    roots = connected_components(similar_pairs(materialize(stars, "star-pairs"), sets, order, percent))
-
-    found = _grouped(shared.withColumn("group", F.col("node")), "group", roots)
-    found = materialize(found, "grouped-shingles")
-    # Pairs inside the largest group under a shingle are never formed.
-    largest = (found.groupBy("shingle", "group").count().groupBy("shingle")
-               .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    # Similar sizes lie in the same class or in neighbouring ones.
-    size_class = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent) * 1.0001)).cast("int")
-    rest = materialize(found.join(largest, "shingle").withColumn("size_class", size_class), "open-shingles")
-    minor = rest.where(F.col("group") != F.col("main")).withColumn(
-        "size_class", F.explode(F.array(*[F.col("size_class") + k for k in (-1, 0, 1)])))
-    theirs = rest.select("shingle", "size_class", F.col("node").alias("other"),
-                         *[F.col(c).alias(f"other_{c}") for c in ("at", "size", "group")])
-    once = (F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other"))
-    pairs = minor.join(theirs, ["shingle", "size_class"]).where(
-        (F.col("group") != F.col("other_group")) & once & _may_link(percent)).select(
-        "node", "size", "other", "other_size").distinct()
-    more = similar_pairs(materialize(pairs, "pairs"), sets, order, percent)
+    with saved_for_now(shared, "shared-shingles") as shared:
+        first = shared.groupBy("shingle").agg(F.min(F.struct("at", "size", "node")).alias("first"))
+        stars = shared.join(first, "shingle").withColumns({
+            "other": F.col("first.node"), "other_size": F.col("first.size"), "other_at": F.col("first.at")}).where(
+            (F.col("node") != F.col("other")) & _may_link(percent)).select(
+            "node", "size", "other", "other_size").distinct()
+        roots = connected_components(similar_pairs(materialize(stars, "star-pairs"), sets, order, percent))
+        found = _grouped(shared.withColumn("group", F.col("node")), "group", roots)
+        pairs = open_pairs(found, percent)
+    more = similar_pairs(pairs, sets, order, percent)
     links = more.union(roots.select("node", "root"))
     return connected_components(links)
 

@@ -25,6 +25,22 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def saved_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows, saved in a new folder of the shared folder and deleted at the end of the block.
+
+    All that is read from them must be saved elsewhere by then.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
     """Delete the shuffle files of each query as soon as it ends, as steps that save their results need none later."""
