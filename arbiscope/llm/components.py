@@ -1,4 +1,9 @@
-"""Connected components by alternating star contraction."""
+"""Connected components by alternating star contraction.
+
+Links grow with the data, so every join here merges sorted partitions. Small
+files of links can hold millions of rows; sent to all executors, each round's
+would pile up in the driver's memory.
+"""
 
 from __future__ import annotations
 
@@ -16,13 +21,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every higher neighbour of a node to the node's lowest neighbour."""
     both = links.union(links.select("root", "node")).toDF("centre", "other")
     lowest = both.groupBy("centre").agg(F.least("centre", F.min("other")).alias("low"))
-    return _links(both.where("other > centre").join(lowest, "centre"), F.col("other"), F.col("low"))
+    return _links(both.where("other > centre").join(lowest.hint("merge"), "centre"), F.col("other"), F.col("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("low"))
-    lower = links.join(lowest, "node").select(F.col("root"), F.col("low"))
+    lower = links.join(lowest.hint("merge"), "node").select(F.col("root"), F.col("low"))
     return _links(lower.union(lowest), F.col("root"), F.col("low"))
 
 

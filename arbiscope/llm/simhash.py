@@ -7,7 +7,7 @@ in up to three bits, one of the halves differs in one bit at most, so one
 fingerprint lies within two bits (covering radius plus one) of the other's
 anchor in that half. Every fingerprint is therefore sent to its own anchor and
 to all anchors two bits away, and only fingerprints that share an anchor are
-compared.
+compared. Joins merge sorted partitions, as in ``components``.
 """
 
 from __future__ import annotations
@@ -85,9 +85,9 @@ def _syndrome(word: Column) -> Column:
 def _reach() -> Column:
     """By syndrome, the bit patterns that lead to the anchors within two bits."""
     bit = lambda i: 1 << (i - 1) if i else 0
-    return F.array(*[F.array(*[F.lit(bit(i) | bit(i ^ s)).cast("long")
-                               for i in range(HALF_BITS + 1) if i < i ^ s or s == i == 0])
-                     for s in range(HALF_BITS + 1)])
+    rows = [[f"{bit(i) | bit(i ^ s)}L" for i in range(HALF_BITS + 1) if i < i ^ s or s == i == 0]
+            for s in range(HALF_BITS + 1)]
+    return F.expr("array(" + ", ".join(f"array({', '.join(row)})" for row in rows) + ")")
 
 
 def _at_anchors(nodes: DataFrame, visiting: bool) -> DataFrame:
@@ -113,14 +113,14 @@ def _star_links(prints: DataFrame) -> DataFrame:
     keys = ["half", "anchor", "rest"]
     lowest = _at_anchors(prints, False).withColumn("rest", rest).groupBy(keys).agg(F.min("print").alias("low"))
     visitors = _at_anchors(prints, True).withColumn("rest", rest)
-    return visitors.join(lowest, keys).where("print != low").select("print", "low")
+    return visitors.join(lowest.hint("merge"), keys).where("print != low").select("print", "low")
 
 
 def _compared_links(nodes: DataFrame) -> DataFrame:
     """Links between groups that are still apart, from comparisons per anchor."""
     own = _at_anchors(nodes, False).toDF("own", "own_group", "half", "anchor")
     close = F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= MAX_BITS
-    return (own.join(_at_anchors(nodes, True), ["half", "anchor"])
+    return (own.join(_at_anchors(nodes, True).hint("merge"), ["half", "anchor"])
             .where((F.col("own_group") != F.col("group")) & close)
             .select("own_group", "group").distinct())
 
@@ -136,7 +136,7 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
     nodes = materialize(prints.toDF("print").distinct(), "fingerprints")
 
     def grouped(table: DataFrame, key: str, roots: DataFrame) -> DataFrame:
-        return table.join(roots.withColumnRenamed("node", key), key, "left")
+        return table.join(roots.withColumnRenamed("node", key).hint("merge"), key, "left")
 
     packed = grouped(nodes, "print", connected_components(_star_links(nodes))).select(
         "print", F.coalesce("root", "print").alias("group"))
@@ -157,10 +157,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = materialize(docs.select(F.col(f"`{id_col}`").alias("doc_id"),
                                    fingerprint_column(F.col(f"`{text_col}`")).alias("print")), "simhash")
     groups = materialize(fingerprint_groups(rows.select("print")), "fingerprint-groups")
-    lowest = rows.groupBy("print").agg(F.min("doc_id").alias("low")).join(groups, "print")
+    lowest = rows.groupBy("print").agg(F.min("doc_id").alias("low")).join(groups.hint("merge"), "print")
     names = lowest.groupBy("group").agg(F.min("low").alias("component_id"))
-    labels = groups.join(names, "group").select("print", "component_id")
-    return rows.join(labels, "print").select("doc_id", "print", "component_id")
+    labels = groups.join(names.hint("merge"), "group").select("print", "component_id")
+    return rows.join(labels.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def fingerprint_hex(value: Column) -> Column:

@@ -74,6 +74,19 @@ def test_close_fingerprints_in_every_bit(spark):
     assert simhash.fingerprint_groups(spark.createDataFrame(signed, "p long")).select("group").distinct().count() == 1
 
 
+def test_near_copies_are_not_joined_through_the_driver(spark):
+    """Even small tables, as those joined here grow with the documents."""
+    prints = spark.range(9).toDF("print")
+    nodes = prints.withColumn("group", F.col("print"))
+    for links in (simhash._star_links(prints), simhash._compared_links(nodes)):
+        assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_chosen_documents_are_not_joined_through_the_driver(spark, docs):
+    chosen = spark.range(9).select(F.col("id").alias("doc_id"), F.col("id").alias("text_key"))
+    assert "Broadcast" not in corpus_pipeline._match(docs, chosen)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprint_of_short_and_blank_texts():
     assert simhash.fingerprint(None) == simhash.fingerprint(b" \t\n") == 0
     assert simhash.fingerprint(b"A  b") == simhash.fingerprint(b"a b\n") != 0
