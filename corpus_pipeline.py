@@ -28,7 +28,7 @@ def _match(docs: DataFrame, chosen: DataFrame, *extra: str) -> DataFrame:
     key, doc_id, text_key = (unused(docs, n) for n in ("text_key", "chosen_id", "chosen_key"))
     chosen = chosen.select(F.col("doc_id").alias(doc_id), F.col("text_key").alias(text_key), *extra)
     same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(key) == F.col(text_key))
-    return docs.withColumn(key, F.xxhash64("text")).join(chosen, same).dropDuplicates(["doc_id", key]).select(
+    return docs.withColumn(key, F.xxhash64("text")).join(chosen.hint("merge"), same).dropDuplicates(["doc_id", key]).select(
         *[F.col(f"`{c}`") for c in docs.columns], *extra)
 
 
@@ -38,7 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_root: str) -> Da
                                    simhash.fingerprint_column(F.col("text")).alias("print")), "simhash")
     groups = simhash.fingerprint_groups(rows.select("print"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    keepers = rows.groupBy("print").agg(first).join(groups, "print").groupBy("group").agg(F.min("first").alias("first"))
+    keepers = rows.groupBy("print").agg(first).join(
+        groups.hint("merge"), "print").groupBy("group").agg(F.min("first").alias("first"))
     return _match(docs, keepers.select("first.doc_id", "first.text_key"))
 
 
