@@ -8,6 +8,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from arbiscope.jobs.report import report_from_offers
 from arbiscope.operators import pairs
@@ -176,3 +177,14 @@ def test_pairs_within_profit_bounds_equal_filtered_pairs(spark, low, high):
                                            "price double, quality string, url string")
     every = pairs.with_profit(pairs.join_same_quality(listings)).where(f"profit > {low} AND profit <= {high}")
     assert sorted(pairs.filter_profit_bound(listings, low, high).collect()) == sorted(every.collect())
+
+
+def test_offers_of_a_popular_item_are_dealt_over_tasks(spark):
+    """Made-up offers of one item: every pair comes once, and no task makes most of them."""
+    rows = [("r", "n", "shop" if k < 100 else "exchanger", "m", k, 2.0, "q", "u") for k in range(3000)]
+    offers = spark.createDataFrame(rows, "run_id string, name string, side string, market string, idx long, "
+                                         "price double, quality string, url string")
+    made = pairs.join_on_name(offers).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.countDistinct("idx1", "idx2").alias("different")).collect()
+    assert sum(r.n for r in made) == sum(r.different for r in made) == 100 * 2900
+    assert max(r.n for r in made) < 100 * 2900 / 2
