@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,13 @@ from pyspark.sql import functions as F
 
 from arbiscope.llm.components import connected_components
 from arbiscope.llm.hashing import byte_word_hashes, ngrams
-from arbiscope.llm.store import materialize, saved_for_now, shuffles_dropped
+from arbiscope.llm.store import materialize, saved_for_now
+from arbiscope.session import shuffles_dropped
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 FRAGMENTS = 8
+FRAGMENTS_AT_ONCE = 2
 # Shingle frequencies are counted in a table of fixed size, by hash.
 COUNT_BITS = 18
 # Up to this many numbers of sets are sent to every executor, about 32 MB; more are joined by a shuffle.
@@ -108,7 +111,8 @@ class GlobalOrder:
         self.rank[order] = np.arange(len(table), dtype=np.uint32)
         total = np.cumsum(table[order])
         # Fragments hold about the same number of shingles each.
-        self.cuts = np.searchsorted(total, total[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS).astype(np.uint32)
+        cuts = np.searchsorted(total, total[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS)
+        self.fragment = np.searchsorted(cuts, self.rank, side="right").astype(np.uint8)
 
     def sort(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of a set in global order, and their ranks."""
@@ -136,19 +140,20 @@ def _first_shingles(order: GlobalOrder, percent: int) -> Callable:
     return run
 
 
-def _segments(order: GlobalOrder) -> Callable:
-    """From (node, size, shingles): one row for each fragment that holds shingles of the set."""
+def _segments(order: GlobalOrder, fragments: range) -> Callable:
+    """From (node, size, shingles): one row for each of the ``fragments`` that holds shingles of the set."""
     def run(batches):
         for batch in batches:
-            nodes, fragments, parts = [], [], []
-            for node, hashes in zip(batch.column(0).to_pylist(), _rows_of(batch.column(2))):
-                hashes, rank = order.sort(hashes)
-                for k, part in enumerate(np.split(hashes, np.searchsorted(rank, order.cuts))):
-                    if len(part):
-                        nodes.append(node), fragments.append(k), parts.append(part)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), _list_array(parts)],
-                ["node", "fragment", "part"])
+            lists = batch.column(2)
+            hashes, offsets = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+            fragment = order.fragment[_bucket(hashes).astype(np.int64)]
+            for k in fragments:
+                inside = fragment == k
+                ends = np.concatenate(([0], np.cumsum(inside)))[offsets].astype(np.int32)
+                parts = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[inside].view(np.int64)))
+                found = pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(np.full(len(parts), k, np.int32)), parts], ["node", "fragment", "part"])
+                yield found.filter(pa.array(np.diff(ends) > 0))
     return run
 
 
@@ -162,21 +167,28 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, order: GlobalOrder, percent
     """The pairs (node, other) whose sets are similar enough.
 
     ``pairs`` has node, size, other and other_size, ``sets`` node, size and
-    shingles. Overlaps are counted for each fragment and then summed.
+    shingles. Overlaps are counted for each fragment and then summed. Only the
+    segments of a few fragments are on disk at once, in whatever number of pairs.
     """
     wanted = materialize(pairs.select("node").union(pairs.select("other")).distinct(), "wanted-sets")
     if wanted.count() <= BROADCAST_NODES:  # then the sets are read where they lie
         wanted = F.broadcast(wanted)
-    cut = sets.join(wanted, "node", "left_semi").select("node", "size", "shingles").mapInArrow(
-        _segments(order), "node long, fragment int, part array<long>")
-    with saved_for_now(cut, "segments") as segments:
-        theirs = segments.toDF("other", "fragment", "other_part")
-        overlap = F.sum(F.size(F.array_intersect("part", "other_part")))
-        return materialize(
-            pairs.join(segments, "node").join(theirs, ["other", "fragment"])
-            .groupBy("node", "other", "size", "other_size").agg(overlap.alias("overlap"))
-            .where((100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("other_size")))
-            .select("node", "other"), "similar-pairs")
+    chosen = sets.join(wanted, "node", "left_semi").select("node", "size", "shingles")
+    counted = []
+    for first in range(0, FRAGMENTS, FRAGMENTS_AT_ONCE):
+        cut = chosen.mapInArrow(_segments(order, range(first, first + FRAGMENTS_AT_ONCE)),
+                                "node long, fragment int, part array<long>")
+        with saved_for_now(cut, "segments") as segments:
+            theirs = segments.toDF("other", "fragment", "other_part")
+            shared = F.size(F.array_intersect("part", "other_part"))
+            counted.append(materialize(
+                pairs.join(segments, "node").join(theirs, ["other", "fragment"])
+                .groupBy("node", "other", "size", "other_size").agg(F.sum(shared).alias("shared")), "overlaps"))
+    return materialize(
+        reduce(DataFrame.union, counted).groupBy("node", "other", "size", "other_size")
+        .agg(F.sum("shared").alias("overlap"))
+        .where((100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("other_size")))
+        .select("node", "other"), "similar-pairs")
 
 
 def _grouped(nodes: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -41,18 +41,6 @@ def saved_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-@contextmanager
-def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Delete the shuffle files of each query as soon as it ends, as steps that save their results need none later."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column has it in any case."""
     taken = {c.lower() for c in df.columns}

@@ -66,3 +66,19 @@ def test_set_sizes(text):
 
 def test_empty_table(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_overlaps_are_counted_a_few_fragments_at_a_time(spark, monkeypatch):
+    """Made-up texts; what is saved for counting never holds the whole sets."""
+    saved, save = [], shingle_join.saved_for_now
+
+    def seen(rows, label):
+        if label == "segments":
+            saved.append({r["fragment"] for r in rows.select("fragment").distinct().collect()})
+        return save(rows, label)
+
+    monkeypatch.setattr(shingle_join, "saved_for_now", seen)
+    text = " ".join(random.Random(2).choices(WORDS, k=300))
+    docs = spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string")
+    assert [r["component_id"] for r in shingle_join.similar_documents(docs).collect()] == [1, 1]
+    assert max(map(len, saved)) <= shingle_join.FRAGMENTS_AT_ONCE and len(set.union(*saved)) == shingle_join.FRAGMENTS
