@@ -7,6 +7,7 @@ import html as htmllib
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -353,3 +354,11 @@ def test_page_bodies_are_not_shuffled(spark, small_root):
                 shuffles += 1
             stack += children
         assert shuffles
+
+
+def test_cards_are_read_a_few_pages_at_a_time():
+    """A batch of made-up pages gives several batches of cards."""
+    page = {"run_id": "r", "market": "m", "page_no": 1, "fetched_at": None, "html": "<div class='featured-item'></div>" * 3}
+    found = list(html_cards._cards_of_batches([pa.RecordBatch.from_pylist([page] * 100)]))
+    assert sum(b.num_rows for b in found) == 300
+    assert max(b.num_rows for b in found) == 3 * html_cards.PAGES_AT_ONCE
