@@ -214,3 +214,15 @@ def test_save_that_dies_halfway_changes_nothing(spark, monkeypatch):
     assert saved() == [("a", 9.0)]
     store.write_listings(make(), path, run)
     assert saved() == []
+
+
+def test_saves_write_few_files_for_a_folder(spark):
+    """Made-up listings of two runs in 40 parts, each of which holds rows of both runs."""
+    path = scratch()
+    listings = spark.range(400).repartition(40).select(
+        F.concat(F.lit("r"), F.col("id") % 2).alias("run_id"), F.lit("a").alias("market"), F.col("id").alias("idx"),
+        F.lit("X").alias("name"), F.lit(1.0).alias("price"), F.lit("FN").alias("quality"), F.lit("--").alias("url"))
+    store.write_listings(listings, path)
+    saved = store.read_listings(spark, path)
+    assert saved.count() == 400
+    assert len([f for f in saved.inputFiles() if "/data/" in f]) == 2
