@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from arbiscope.operators import rates as RT
 from arbiscope.operators import search as S
+from arbiscope.session import shuffles_dropped
 from arbiscope.sinks import store
 from arbiscope.sources.tables import BOT_MESSAGES
 from arbiscope.streaming.common import run_until_caught_up, stream_table
@@ -28,9 +29,12 @@ RATE_ANSWERS = T.StructType([
     T.StructField("codes", T.StringType()),
 ])
 
-ITEM_ANSWERS = T.StructType([
-    T.StructField("update_id", T.LongType()),
-    T.StructField("chat_id", T.LongType()),
+# A hit with the requests it answers.
+ITEM_HITS = T.StructType([
+    T.StructField("requests", T.ArrayType(T.StructType([
+        T.StructField("update_id", T.LongType()),
+        T.StructField("chat_id", T.LongType()),
+    ]))),
     T.StructField("term", T.StringType()),
     T.StructField("hit_no", T.LongType()),
     T.StructField("score", T.DoubleType()),
@@ -102,13 +106,12 @@ def stream_item_search_requests(spark: SparkSession, messages_source: str, runs:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = S.item_requests(batch)
-        hits = S.answer_item_requests(requests, runs, report, names)
-        _save_batch(hits, answers_path, batch_id)
-        saved = _read_answers(spark, answers_path, ITEM_ANSWERS, batch_id)
-        store.append_report_history(saved.withColumn("request_id", F.col("update_id")),
-                                    f"{out_dir}/history", kind="search")
+        with shuffles_dropped(spark):
+            _save_batch(S.answer_item_requests(requests, runs, report, names), answers_path, batch_id)
+        saved = _read_answers(spark, answers_path, ITEM_HITS, batch_id)
+        store.append_search_hits(saved, f"{out_dir}/history")
         store.append_run_log(_log_rows(requests, "getitem", F.concat(F.lit("/getitem "), F.col("term"))),
                              f"{out_dir}/run_log")
 
     run_until_caught_up(messages, process, f"{out_dir}/checkpoint")
-    return _read_answers(spark, answers_path, ITEM_ANSWERS)
+    return S.for_each_request(_read_answers(spark, answers_path, ITEM_HITS))
