@@ -14,6 +14,7 @@ from arbiscope.functions import (
     price_markup as markup,
 )
 from arbiscope.session import fresh_dir
+from arbiscope.sinks import store
 from arbiscope.sources import listings as L
 from arbiscope.sources.tables import Tables
 
@@ -105,7 +106,7 @@ def validate_offers(spark: SparkSession, root: str) -> DataFrame:
     are saved to quarantine and the passing distinct rows as clean listings."""
     t = Tables(spark, root)
     out = fresh_dir(spark, "validation")
-    counts, failing, clean = L.validate_offers(t.offers, t.markets)
-    failing.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").partitionBy("market", "run_id").parquet(f"{out}/clean")
+    counts, failing, clean = L.validate_offers(store.saved_once(L.checked_offers(t.offers, t.markets), "checked-offers"))
+    store.dealt_by(failing, ["reason"]).write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
+    store.dealt_by(clean, ["market", "run_id"]).write.mode("overwrite").partitionBy("market", "run_id").parquet(f"{out}/clean")
     return counts

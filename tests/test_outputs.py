@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from arbiscope.jobs import deals, feeds, outputs, search
+from arbiscope.jobs import deals, feeds, listings, outputs, search
 from arbiscope.jobs.report import arbitrage_report, report_from_offers
 from arbiscope.jobs.search import listing_names, present_complete_runs
 from arbiscope.operators.report import REPORT_COLUMNS
@@ -226,3 +226,10 @@ def test_saves_write_few_files_for_a_folder(spark):
     saved = store.read_listings(spark, path)
     assert saved.count() == 400
     assert len([f for f in saved.inputFiles() if "/data/" in f]) == 2
+
+
+def test_validation_writes_one_file_for_a_market_and_run(spark, small_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(listings, "fresh_dir", lambda spark, label: str(tmp_path / label))
+    listings.validate_offers(spark, small_root)
+    folders = [f for f in (tmp_path / "validation" / "clean").glob("market=*/run_id=*")]
+    assert folders and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
