@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arbiscope.jobs.report import report_from_offers
 from arbiscope.operators import pairs
-from arbiscope.operators.best_deal import DEAL_COLUMNS, best_deals
+from arbiscope.operators.best_deal import DEAL_COLUMNS, best_deals, with_ceiling
 from arbiscope.sources.tables import MARKETS, OFFERS
 
 GOLDEN = [
@@ -188,3 +188,25 @@ def test_offers_of_a_popular_item_are_dealt_over_tasks(spark):
         F.count("*").alias("n"), F.countDistinct("idx1", "idx2").alias("different")).collect()
     assert sum(r.n for r in made) == sum(r.different for r in made) == 100 * 2900
     assert max(r.n for r in made) < 100 * 2900 / 2
+
+
+@pytest.mark.parametrize("bound", [0, 30, 150, 777])
+def test_ceiling_is_the_highest_price_within_the_bound(spark, bound):
+    rng = random.Random(bound)
+    prices = spark.createDataFrame([(rng.choice([round(rng.uniform(0.01, 999), 2), rng.uniform(1e-3, 1e6)]),)
+                                    for _ in range(400)], "price double")
+    profit = lambda price, paid: math.floor((paid / price - 1.0) * 100.0)
+    for price, ceiling in with_ceiling(prices, bound).collect():
+        assert profit(price, ceiling) <= bound < profit(price, math.nextafter(ceiling, math.inf))
+
+
+def plan_lines(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().replace("\r", "\n").split("\n")
+
+
+def test_shop_offers_are_repeated_after_the_shuffle(spark):
+    offers, markets = golden_tables(spark)
+    plan = plan_lines(report_from_offers(offers, markets))
+    repeated = next(i for i, line in enumerate(plan) if "Generate explode(CASE" in line)
+    window = max(i for i, line in enumerate(plan[:repeated]) if " Window " in line)
+    assert not [line for line in plan[window:repeated] if "Exchange" in line]
