@@ -210,3 +210,9 @@ def test_shop_offers_are_repeated_after_the_shuffle(spark):
     repeated = next(i for i, line in enumerate(plan) if "Generate explode(CASE" in line)
     window = max(i for i, line in enumerate(plan[:repeated]) if " Window " in line)
     assert not [line for line in plan[window:repeated] if "Exchange" in line]
+
+
+def test_prices_are_read_once_whatever_filters_follow(spark):
+    offers, markets = golden_tables(spark)
+    plan = "".join(plan_lines(report_from_offers(offers, markets)))
+    assert plan.count("trim(price#") == 1 and plan.count("trim(name#") == 1
