@@ -23,7 +23,7 @@ DEFAULT_EXCHANGERS = ("exch_a", "exch_b", "exch_c")
 
 
 def _distinct_offers(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).offers.dropDuplicates(["run_id", "market", "idx"])
+    return L.one_row_per_offer(Tables(spark, root).offers)
 
 
 def project_listing(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from arbiscope.jobs.report import report_from_offers
 from arbiscope.operators import pairs
 from arbiscope.operators.best_deal import DEAL_COLUMNS, best_deals, with_ceiling
+from arbiscope.sources.listings import project_listing
 from arbiscope.sources.tables import MARKETS, OFFERS
 
 GOLDEN = [
@@ -216,3 +217,11 @@ def test_prices_are_read_once_whatever_filters_follow(spark):
     offers, markets = golden_tables(spark)
     plan = "".join(plan_lines(report_from_offers(offers, markets)))
     assert plan.count("trim(price#") == 1 and plan.count("trim(name#") == 1
+
+
+def test_copies_of_offers_are_sought_after_the_shuffle(spark):
+    offers, _ = golden_tables(spark)
+    plan = plan_lines(project_listing(offers.union(offers)))
+    shuffle = next(i for i, line in enumerate(plan) if "Exchange" in line)
+    assert not [line for line in plan[shuffle:] if "Aggregate" in line]
+    assert project_listing(offers.union(offers)).count() == offers.count()
