@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -38,6 +38,8 @@ FRAGMENTS = 8
 FRAGMENTS_AT_ONCE = 2
 # Shingle frequencies are counted in a table of fixed size, by hash.
 COUNT_BITS = 18
+# Sets that Python works on at once; a batch from Spark may hold many more.
+SETS_AT_ONCE = 500
 # Up to this many numbers of sets are sent to every executor, about 32 MB; more are joined by a shuffle.
 BROADCAST_NODES = 1 << 20
 
@@ -79,9 +81,16 @@ def _rows_of(lists: pa.Array) -> list[np.ndarray]:
     return [values[i:j] for i, j in zip(offsets[:-1], offsets[1:])]
 
 
+def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a task's memory does not follow the size of Spark's."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SETS_AT_ONCE):
+            yield batch.slice(start, SETS_AT_ONCE)
+
+
 def _shingle_sets(words: int) -> Callable:
     def run(batches):
-        for batch in batches:
+        for batch in _few_at_once(batches):
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
             keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -128,7 +137,7 @@ def _bucket_column(shingle: Column) -> Column:
 def _first_shingles(order: GlobalOrder, percent: int) -> Callable:
     """From (node, size, shingles): one row for each shingle at which a similar set may first agree."""
     def run(batches):
-        for batch in batches:
+        for batch in _few_at_once(batches):
             nodes, sizes = (batch.column(k).to_numpy() for k in range(2))
             starts = [order.sort(s)[0][:len(s) + 1 - -(-percent * len(s) // 100)] for s in _rows_of(batch.column(2))]
             counts = [len(s) for s in starts]
@@ -143,13 +152,13 @@ def _first_shingles(order: GlobalOrder, percent: int) -> Callable:
 def _segments(order: GlobalOrder, fragments: range) -> Callable:
     """From (node, size, shingles): one row for each of the ``fragments`` that holds shingles of the set."""
     def run(batches):
-        for batch in batches:
+        for batch in _few_at_once(batches):
             lists = batch.column(2)
-            hashes, offsets = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+            hashes, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
             fragment = order.fragment[_bucket(hashes).astype(np.int64)]
             for k in fragments:
                 inside = fragment == k
-                ends = np.concatenate(([0], np.cumsum(inside)))[offsets].astype(np.int32)
+                ends = np.concatenate(([0], np.cumsum(inside)))[offsets - offsets[0]].astype(np.int32)
                 parts = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[inside].view(np.int64)))
                 found = pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.full(len(parts), k, np.int32)), parts], ["node", "fragment", "part"])

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from arbiscope.llm import shingle_join
@@ -82,3 +84,19 @@ def test_overlaps_are_counted_a_few_fragments_at_a_time(spark, monkeypatch):
     docs = spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string")
     assert [r["component_id"] for r in shingle_join.similar_documents(docs).collect()] == [1, 1]
     assert max(map(len, saved)) <= shingle_join.FRAGMENTS_AT_ONCE and len(set.union(*saved)) == shingle_join.FRAGMENTS
+
+
+def test_large_batches_are_worked_on_in_small_ones(monkeypatch):
+    monkeypatch.setattr(shingle_join, "SETS_AT_ONCE", 2)
+    texts = ["a b c d e f", None, "g h i j k l m", "n o", "p q r s t u v w"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    found = list(shingle_join._shingle_sets(5)([batch]))
+    assert [part.num_rows for part in found] == [2, 2, 1]
+    sets = pa.Table.from_batches(found).combine_chunks().to_batches()[0].select(["doc_id", "size", "shingles"])
+
+    class Order:
+        fragment = np.arange(1 << shingle_join.COUNT_BITS) % 3
+
+    parts = pa.Table.from_batches(shingle_join._segments(Order, range(3))([sets])).to_pylist()
+    joined = {node: sorted(h for p in parts if p["node"] == node for h in p["part"]) for node in range(5)}
+    assert joined == {row["doc_id"]: sorted(row["shingles"]) for row in sets.to_pylist()}
