@@ -12,12 +12,16 @@ and decode a chunk by itself.
 from __future__ import annotations
 
 import functools
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,16 +30,16 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-# Distinct pieces of text whose ids a worker remembers, and characters tokenized at once.
+# Distinct pieces of text whose ids a worker remembers, and characters cut and tokenized at once.
 REMEMBERED = 400_000
-BATCH_CHARS = 1 << 18
-CLOSING = frozenset(".,;:!?")
+BATCH_CHARS = 1 << 22
+LEARNED_CHARS = 1 << 18
+# A space and ASCII letters, which byte-level pre-tokenization keeps together and apart from a closing mark.
+PLAIN_WORD = re.compile(r" [A-Za-z]+([.,;:!?]?)")
 END_ID = 0
 CHUNKS = ("part int, chunk int, doc_ids array<bigint>, n_tokens array<bigint>, n_ids bigint, "
           "plane_bytes array<int>, payload binary")
 
-WHITE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace()]
-
 
 class Encoder:
     """Ids of texts as little-endian 32-bit bytes, remembering repeated pieces.
@@ -50,78 +54,104 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._cuts = (type(self._tokenizer.pre_tokenizer).__name__ == "ByteLevel"
                       and self._tokenizer.normalizer is None and not self._tokenizer.pre_tokenizer.add_prefix_space)
+        self._model = self._tokenizer.model
+        # The model can be asked for plain words itself, unless an added token may lie inside them.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._asks_model = self._cuts and self._tokenizer.pre_tokenizer.use_regex and all(t.special for t in added)
+        self._marks = {mark: self._ids(mark).tobytes() for mark in ".,;:!?"}
         self._known: dict[str, bytes] = {}
         # In a byte-level vocabulary every character of a token stands for one byte.
         vocabulary = self._tokenizer.get_vocab()
         self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
         self._bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
 
-    def _pieces(self, text: str) -> list[str]:
-        if not self._cuts:
-            return [text]
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + x for x in rest]]
-        if any(c + " " in text for c in (WHITE_SPACE if not text.isascii() else WHITE_SPACE[:10])) or text[:1] == " ":
-            joined = [""]
-            for piece in pieces:  # a space after white space is no place to cut
-                if joined[-1] and not joined[-1][-1].isspace():
-                    joined.append(piece)
-                else:
-                    joined[-1] += piece
-            return joined
-        return pieces
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces, many at a time as one text where they may be cut apart again.
-
-        Closing punctuation never joins a word's tokens, so the word is encoded once for all of them.
-        """
-        if self._cuts:
-            closed = [p for p in pieces if p[-1:] in CLOSING and p[-2:-1].isalnum()]
-            parts = {p[:-1] for p in closed} | {p[-1] for p in closed}
-            if closed:
-                self._learn((pieces.difference(closed) | parts).difference(self._known))
-                self._known.update((p, self._known[p[:-1]] + self._known[p[-1]]) for p in closed)
-                return
-        joined = [p for p in pieces if self._cuts and p[:1] == " " and not p[-1].isspace()]
-        for piece in pieces.difference(joined):
-            self._known[piece] = np.array(self._ids(piece), dtype="<u4").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _word_ids(self, word: str) -> bytes:
+        tokens = self._model.tokenize("\u0120" + word)  # how a space is written in byte-level vocabularies
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces: plain words by the model alone, which costs less than half, and
+        others many at a time as one text where they may be cut apart again."""
+        joined = []
+        for piece in pieces:
+            plain = PLAIN_WORD.fullmatch(piece) if self._asks_model else None
+            if plain and plain[1]:
+                word = self._known.get(piece[:-1]) or self._word_ids(piece[1:-1])
+                self._known[piece] = word + self._marks[plain[1]]
+            elif plain:
+                self._known[piece] = self._word_ids(piece[1:])
+            elif piece[:1] == " " and not piece[-1].isspace():
+                joined.append(piece)
+            else:
+                self._known[piece] = self._ids(piece).tobytes()
         sizes = np.cumsum([len(p) for p in joined])
-        for batch in np.split(np.arange(len(joined)), np.flatnonzero(np.diff(sizes // BATCH_CHARS)) + 1):
+        for batch in np.split(np.arange(len(joined)), np.flatnonzero(np.diff(sizes // LEARNED_CHARS)) + 1):
             part = [joined[k] for k in batch]
-            ids = np.array(self._ids("".join(part)), dtype="<u4")
+            ids = self._ids("".join(part))
             ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
             data, start = ids.tobytes(), 0
             for piece, end in zip(part, (4 * ends).tolist()):
                 self._known[piece] = data[start:end]
                 start = end
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each whole text, in order; none for null and empty texts.
 
-        New pieces of several texts are learned together, which costs less than text by text.
+        Texts are cut and looked up many at a time, which costs less than text by text.
         """
         group, size = [], 0
         for text in texts:
-            group.append(self._pieces(text or ""))
-            size += len(text or "")
+            group.append(text or "")
+            size += len(group[-1])
             if size >= BATCH_CHARS:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)
 
-    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
-        pieces = set().union(*group)
-        new = pieces.difference(self._known)
-        if new:
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        if not self._cuts:
+            yield from (self._ids(text).tobytes() for text in texts)
+        elif texts:
+            pieces, numbers, ends = _cut(texts)
+            new = [p for p in pieces if p not in self._known]
             if len(self._known) + len(new) > REMEMBERED:
                 self._known.clear()
                 new = pieces
             self._learn(new)
-        return [b"".join(map(self._known.__getitem__, x)) for x in group]
+            ids = pa.array([self._known[p] for p in pieces], pa.large_binary()).take(pa.array(numbers))
+            data, places = ids.buffers()[2], np.frombuffer(ids.buffers()[1], np.int64)
+            bounds = [0, *places[ends].tolist()]
+            yield from (data[i:j].to_pybytes() for i, j in zip(bounds[:-1], bounds[1:]))
+
+
+def _cut(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different pieces of the texts, the number of each piece in turn, and where each text's pieces end.
+
+    A piece is listed twice if it also begins a text. Texts are cut before each space that does not follow white space.
+    """
+    words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    first = words.offsets.to_numpy()
+    coded = words.values.dictionary_encode()
+    codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    begins_text = np.zeros(len(codes), dtype=bool)
+    begins_text[first[:-1]] = True
+    no_cut = np.array([not word or word[-1].isspace() for word in distinct])
+    starts = np.flatnonzero(begins_text | ~np.concatenate(([False], no_cut[codes[:-1]])))
+    sizes = np.diff(starts, append=len(codes))
+    numbers, begins_text = codes[starts], begins_text[starts]
+    pieces = [" " + word for word in distinct]
+    # Pieces that begin a text or hold several words are put together one by one.
+    own = {}
+    for k in np.flatnonzero(begins_text | (sizes > 1)).tolist():
+        piece = " ".join([distinct[c] for c in codes[starts[k]:starts[k] + sizes[k]]])
+        numbers[k] = own.setdefault(piece if begins_text[k] else " " + piece, len(pieces) + len(own))
+    pieces += own
+    used = np.bincount(numbers, minlength=len(pieces)) > 0
+    return ([pieces[k] for k in np.flatnonzero(used).tolist()], (np.cumsum(used) - 1)[numbers],
+            np.searchsorted(starts, first[1:]))
 
 
 @functools.lru_cache(maxsize=2)

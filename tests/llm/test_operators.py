@@ -144,6 +144,23 @@ def test_cut_texts_encode_like_whole_ones(tokenizer_file):
         assert np.frombuffer(b"".join(encoder.encode([text])), "<u4").tolist() == ids, repr(text)
 
 
+def test_texts_are_cut_together_into_distinct_pieces():
+    texts = ["a b b", " b  b", "", "b\n b a"]
+    pieces, numbers, ends = token_store._cut(texts)
+    assert set(pieces) == {"a", " b", "  b", "", "b\n b", " a"}
+    cut = np.split(np.array(pieces, dtype=object)[numbers], ends[:-1])
+    assert ["".join(x) for x in cut] == texts
+
+
+def test_plain_words_encode_like_whole_texts(tokenizer_file):
+    encoder = token_store.Encoder(open(tokenizer_file, encoding="utf-8").read())
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("aehinorstzTEé", k=rng.randrange(1, 12))) + rng.choice(["", ".", ",", "!", "'s", "!!"])
+                      for _ in range(rng.randrange(1, 40))) for _ in range(300)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, docs):
     first, again = (mixing.mix(docs).orderBy("doc_id", "copies").collect() for _ in range(2))
     assert first == again and len(first) == docs.count()
