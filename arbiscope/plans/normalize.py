@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbiscope.session import few_rows_to_python
 from arbiscope.sources import dump as D
 from arbiscope.sources import fx as FX
 from arbiscope.sources import html_feed as H
 from arbiscope.sources import json_feeds as J
+from arbiscope.sources.html_cards import PAGES_AT_ONCE
 
 LISTING_COLUMNS = ["run_id", "market", "idx", "name", "price", "quality", "url", "fx_missing"]
 
@@ -31,7 +33,8 @@ def read_pages(feed_payloads: DataFrame, shop_pages: DataFrame, markets: DataFra
     # One write for both, so that their pages are read at the same time.
     rows = found.elements.withColumn("format", F.lit("json")).unionByName(
         found.cards.withColumn("format", F.lit("html")), allowMissingColumns=True)
-    rows.write.mode("overwrite").partitionBy("format").parquet(path)
+    with few_rows_to_python(markets.sparkSession, PAGES_AT_ONCE):
+        rows.write.mode("overwrite").partitionBy("format").parquet(path)
     saved = markets.sparkSession.read.schema(rows.schema).parquet(path)
     return Pages(*[saved.where(F.col("format") == name).select(part.columns)
                    for name, part in (("json", found.elements), ("html", found.cards))])
