@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arbiscope.plans.normalize import LISTING_COLUMNS
+from arbiscope.session import few_rows_to_python
 from arbiscope.sinks import store
 from arbiscope.sources import dump as D
 from arbiscope.sources import fx as FX
 from arbiscope.sources import html_feed as H
 from arbiscope.sources import json_feeds as J
+from arbiscope.sources.html_cards import PAGES_AT_ONCE
 from arbiscope.sources.tables import FEED_PAYLOADS, SHOP_PAGES
 from arbiscope.streaming.common import run_until_caught_up, stream_table
 
@@ -60,7 +62,9 @@ def stream_normalize_feeds(spark: SparkSession, payload_source: str, pages_sourc
         json_part = landed.where(F.col("format") == "json").select(*FEED_PAYLOADS.fieldNames())
         html_part = landed.where(F.col("format") == "html").select(*SHOP_PAGES.fieldNames())
         json_rows = J.feed_listings(J.number_elements(J.page_elements(json_part, markets)), rates)
-        html_rows = H.html_listings(H.cards(html_part, markets), rates)
+        with few_rows_to_python(spark, PAGES_AT_ONCE):
+            found = store.saved_once(H.page_cards(html_part), "page-cards")
+        html_rows = H.html_listings(H.number_cards(found, markets), rates)
         rows = json_rows.select(*LISTING_COLUMNS).unionByName(html_rows.select(*LISTING_COLUMNS))
         store.write_listings(rows, listings_path, replaced=touched)
 
