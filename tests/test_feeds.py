@@ -4,14 +4,16 @@ pages and by hand-made pages; JSON pages of odd shapes."""
 from __future__ import annotations
 
 import html as htmllib
+import os
 import re
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from arbiscope.jobs import feeds, outputs
+from arbiscope.jobs import feeds, outputs, streams
 from arbiscope.sources import dump, fx, html_cards
 from arbiscope.sources import json_feeds as J
 from arbiscope.sources.tables import FEED_PAYLOADS, MARKETS, SHOP_PAGES
@@ -362,3 +364,28 @@ def test_cards_are_read_a_few_pages_at_a_time():
     found = list(html_cards._cards_of_batches([pa.RecordBatch.from_pylist([page] * 100)]))
     assert sum(b.num_rows for b in found) == 300
     assert max(b.num_rows for b in found) == 3 * html_cards.PAGES_AT_ONCE
+
+
+@pytest.mark.parametrize("job", [feeds.strip_wear_label, feeds.page_budget, outputs.feed_page_errors,
+                                 outputs.normalize_feeds, streams.stream_normalize_feeds])
+def test_pages_reach_python_a_few_at_a_time(spark, small_root, tmp_path, monkeypatch, job):
+    """Python tasks get no large batch of pages, as their memory would grow with the table."""
+    parse, most = html_cards._cards_of_batches, html_cards.PAGES_AT_ONCE
+
+    def checked(batches):
+        def small():
+            for batch in batches:
+                assert batch.num_rows <= most
+                yield batch
+        return parse(small())
+
+    monkeypatch.setattr(html_cards, "_cards_of_batches", checked)
+    for table in os.listdir(small_root):
+        if table != "shop_pages.parquet":
+            os.symlink(f"{small_root}/{table}", tmp_path / table)
+    pages = pq.read_table(f"{small_root}/shop_pages.parquet").slice(0, 1)
+    numbers = pa.array(range(3 * most), pages.schema.field("page_no").type)
+    pages = pa.concat_tables([pages] * len(numbers)).combine_chunks()
+    pages = pages.set_column(pages.schema.get_field_index("page_no"), "page_no", numbers)
+    pq.write_table(pages, tmp_path / "shop_pages.parquet")
+    job(spark, str(tmp_path)).collect()
